@@ -16,6 +16,7 @@ from blotter.operators import spatial as G
 from blotter.operators import temporal as T
 from blotter.plans.dashboard import cleaned
 from blotter.plans.quality import offense_table
+from blotter.plans.sql_fragments import WITH_CLEANED, WITH_OFFENSES
 from blotter.sources import tables
 
 # --- over cleaned rows -------------------------------------------------------
@@ -180,3 +181,141 @@ def approx_top_addresses(spark: SparkSession, data_dir: str, share: float = 0.00
     counts = raw.groupBy("incident_address").agg(F.count(F.lit(1)).alias("approx_rows"))
     total = raw.count()
     return counts.where(F.col("approx_rows") >= F.lit(share * total))
+
+
+# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+
+_DAILY = (
+    "daily AS (SELECT CAST(first_occurrence_date AS DATE) AS date, count(*) AS offenses, "
+    "CAST(sum(victim_count) AS BIGINT) AS victims FROM cleaned WHERE first_occurrence_date IS NOT NULL GROUP BY 1), "
+    "filled AS (SELECT CAST(d AS DATE) AS date, coalesce(daily.offenses, 0) AS offenses, "
+    "CAST(coalesce(daily.victims, 0) AS BIGINT) AS victims FROM (SELECT unnest(generate_series("
+    "(SELECT min(date) FROM daily), (SELECT max(date) FROM daily), INTERVAL 1 DAY)) AS d) g "
+    "LEFT JOIN daily ON CAST(g.d AS DATE) = daily.date)"
+)
+DAILY_SERIES_GAP_FILLED_SQL = WITH_CLEANED + ", " + _DAILY + " SELECT * FROM filled"
+DAILY_COUNT_ANOMALIES_SQL = (
+    WITH_CLEANED + ", " + _DAILY + ", w AS (SELECT date, offenses, "
+    "avg(offenses) OVER t AS trailing_mean, stddev_pop(offenses) OVER t AS trailing_sd, count(*) OVER t AS n "
+    "FROM filled WINDOW t AS (ORDER BY date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)) "
+    "SELECT date, offenses, trailing_mean, trailing_sd FROM w WHERE n = 28 AND offenses > trailing_mean + 3 * trailing_sd"
+)
+ROLLING_28_DAY_COUNTS_SQL = (
+    WITH_CLEANED + "SELECT neighborhood_id, date, offenses_day, CAST(sum(offenses_day) OVER (PARTITION BY neighborhood_id "
+    "ORDER BY date RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS offenses_28d FROM ("
+    "SELECT neighborhood_id, CAST(first_occurrence_date AS DATE) AS date, count(*) AS offenses_day FROM cleaned "
+    "WHERE first_occurrence_date IS NOT NULL GROUP BY 1, 2)"
+)
+CUMULATIVE_INCIDENTS_BY_YEAR_SQL = (
+    WITH_CLEANED + "SELECT date, offenses, CAST(sum(offenses) OVER (PARTITION BY year(date) ORDER BY date) AS BIGINT) "
+    "AS year_to_date FROM (SELECT CAST(first_occurrence_date AS DATE) AS date, count(*) AS offenses FROM cleaned "
+    "WHERE first_occurrence_date IS NOT NULL GROUP BY 1)"
+)
+MONTHLY_CHANGE_BY_NEIGHBORHOOD_SQL = (
+    WITH_CLEANED + ", m AS (SELECT neighborhood_id, CAST(date_trunc('month', first_occurrence_date) AS DATE) AS date_month, "
+    "count(*) AS offenses FROM cleaned WHERE first_occurrence_date IS NOT NULL GROUP BY 1, 2) "
+    "SELECT a.neighborhood_id, a.date_month, a.offenses, coalesce(b.offenses, 0) AS prev_offenses, "
+    "a.offenses - coalesce(b.offenses, 0) AS change FROM m a LEFT JOIN m b ON a.neighborhood_id = b.neighborhood_id "
+    "AND b.date_month = CAST(a.date_month - INTERVAL 1 MONTH AS DATE)"
+)
+YEAR_OVER_YEAR_BY_CATEGORY_SQL = (
+    WITH_CLEANED + ", y AS (SELECT offense_category_id, CAST(year(first_occurrence_date) AS INTEGER) AS year, "
+    "count(*) AS offenses FROM cleaned WHERE first_occurrence_date IS NOT NULL GROUP BY 1, 2) "
+    "SELECT a.offense_category_id, a.year, a.offenses, coalesce(b.offenses, 0) AS prev_offenses, "
+    "CASE WHEN coalesce(b.offenses, 0) = 0 THEN NULL ELSE 100.0 * (a.offenses - b.offenses) / b.offenses END AS pct_change "
+    "FROM y a LEFT JOIN y b ON a.offense_category_id IS NOT DISTINCT FROM b.offense_category_id AND b.year = a.year - 1"
+)
+HOUR_WEEKDAY_PROFILE_SQL = (
+    WITH_CLEANED + "SELECT CAST(g.w AS INTEGER) AS weekday, CAST(h.h AS INTEGER) AS hour, count(c.first_occurrence_date) AS offenses "
+    "FROM range(1, 8) g(w) CROSS JOIN range(0, 24) h(h) LEFT JOIN cleaned c ON isodow(c.first_occurrence_date) = g.w "
+    "AND hour(c.first_occurrence_date) = h.h GROUP BY 1, 2"
+)
+CRIME_TRAFFIC_BY_MONTH_SQL = (
+    WITH_CLEANED + "SELECT CAST(date_trunc('month', first_occurrence_date) AS DATE) AS date_month, count(*) AS total, "
+    "count(*) FILTER (WHERE is_crime = 1) AS crimes, count(*) FILTER (WHERE is_traffic = 1) AS traffic FROM cleaned GROUP BY 1"
+)
+CATEGORY_SHARE_BY_YEAR_SQL = (
+    WITH_CLEANED + "SELECT year, offense_category_id, offenses, offenses / sum(offenses) OVER (PARTITION BY year) AS share "
+    "FROM (SELECT CAST(year(first_occurrence_date) AS INTEGER) AS year, offense_category_id, count(*) AS offenses "
+    "FROM cleaned WHERE first_occurrence_date IS NOT NULL GROUP BY 1, 2)"
+)
+INCIDENTS_BY_DISTRICT_SQL = (
+    WITH_CLEANED + "SELECT n.district_id, count(*) AS offenses, CAST(sum(c.victim_count) AS BIGINT) AS victims "
+    "FROM cleaned c LEFT JOIN neighborhoods n ON c.neighborhood_id = n.neighborhood_id GROUP BY 1"
+)
+INCIDENT_CUBE_SQL = (
+    WITH_CLEANED + "SELECT offense_category_id, neighborhood_id, year, "
+    "CAST(grouping(offense_category_id, neighborhood_id, year) AS INTEGER) AS grouping_id, count(*) AS offenses, "
+    "CAST(sum(victim_count) AS BIGINT) AS victims FROM (SELECT offense_category_id, neighborhood_id, "
+    "CAST(year(first_occurrence_date) AS INTEGER) AS year, victim_count FROM cleaned) "
+    "GROUP BY CUBE (offense_category_id, neighborhood_id, year)"
+)
+TOP_NEIGHBORHOODS_PER_CATEGORY_SQL = (
+    WITH_CLEANED + "SELECT offense_category_id, rank, neighborhood_id, offenses FROM (SELECT offense_category_id, "
+    "neighborhood_id, offenses, CAST(row_number() OVER (PARTITION BY offense_category_id ORDER BY offenses DESC, "
+    "neighborhood_id) AS INTEGER) AS rank FROM (SELECT offense_category_id, neighborhood_id, count(*) AS offenses "
+    "FROM cleaned GROUP BY 1, 2)) WHERE rank <= 5"
+)
+REPORTING_TRIANGLE_SQL = (
+    WITH_OFFENSES + "SELECT occurred_month, report_month, CAST(date_diff('month', occurred_month, report_month) AS INTEGER) "
+    "AS months_later, offenses FROM (SELECT CAST(date_trunc('month', first_occurrence_date) AS DATE) AS occurred_month, "
+    "CAST(date_trunc('month', reported_date) AS DATE) AS report_month, count(*) AS offenses FROM offenses GROUP BY 1, 2)"
+)
+_DELAY = "(epoch(reported_date) - epoch(first_occurrence_date)) / 3600.0"
+LATE_REPORTS_BY_MONTH_SQL = (
+    WITH_OFFENSES + "SELECT CAST(date_trunc('month', reported_date) AS DATE) AS report_month, count(*) AS reports, "
+    f"count(*) FILTER (WHERE {_DELAY} > 720) AS late_reports FROM offenses GROUP BY 1"
+)
+REPORT_DELAY_BY_CATEGORY_SQL = (
+    WITH_OFFENSES + f"SELECT offense_category_id, count(*) AS offenses, avg(d) AS mean_delay_hours, max(d) AS max_delay_hours, "
+    "count(*) FILTER (WHERE d >= 0 AND d <= 24) / count(*) AS share_within_24h, count(*) FILTER (WHERE d < 0) AS negative_delays "
+    f"FROM (SELECT offense_category_id, {_DELAY} AS d FROM offenses) GROUP BY 1"
+)
+OFFENSES_PER_INCIDENT_SQL = (
+    WITH_OFFENSES + "SELECT CAST(k AS INTEGER) AS offenses_in_incident, count(*) AS incidents FROM "
+    "(SELECT incident_id, count(*) AS k FROM offenses GROUP BY 1) GROUP BY 1"
+)
+CO_OCCURRING_CATEGORIES_SQL = (
+    WITH_OFFENSES + ", c AS (SELECT DISTINCT incident_id, offense_category_id AS cat FROM offenses "
+    "WHERE offense_category_id IS NOT NULL) SELECT a.cat AS category_a, b.cat AS category_b, count(*) AS incidents "
+    "FROM c a JOIN c b ON a.incident_id = b.incident_id AND a.cat < b.cat GROUP BY 1, 2"
+)
+REPEAT_ADDRESSES_SQL = (
+    WITH_OFFENSES + "SELECT incident_address, CAST(date_trunc('month', first_occurrence_date) AS DATE) AS date_month, "
+    "count(*) AS offenses FROM offenses WHERE incident_address IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 3"
+)
+NEIGHBORHOOD_INCIDENT_RATES_SQL = (
+    WITH_OFFENSES + "SELECT o.neighborhood_id, o.occurred_year, count(*) AS offenses, "
+    "count(*) * 1000.0 / any_value(n.population) AS rate_per_1000 FROM offenses o JOIN neighborhoods n "
+    "ON o.neighborhood_id = n.neighborhood_id GROUP BY 1, 2"
+)
+_CELL = "CAST(floor(CAST({c} AS DECIMAL(24,12)) / 0.01) AS INTEGER)"
+GEO_GRID_DENSITY_SQL = (
+    WITH_OFFENSES + f"SELECT {_CELL.format(c='geo_lon')} AS cell_x, {_CELL.format(c='geo_lat')} AS cell_y, "
+    "count(*) AS offenses, CAST(sum(victim_count) AS BIGINT) AS victims FROM offenses "
+    "WHERE geo_lon IS NOT NULL AND geo_lat IS NOT NULL GROUP BY 1, 2"
+)
+HOTSPOT_CELLS_TOP_SQL = (
+    WITH_OFFENSES + "SELECT occurred_year, rank, cell_x, cell_y, offenses FROM (SELECT *, CAST(row_number() OVER "
+    "(PARTITION BY occurred_year ORDER BY offenses DESC, cell_x, cell_y) AS INTEGER) AS rank FROM (SELECT occurred_year, "
+    f"{_CELL.format(c='geo_lon')} AS cell_x, {_CELL.format(c='geo_lat')} AS cell_y, count(*) AS offenses FROM offenses "
+    "WHERE geo_lon IS NOT NULL AND geo_lat IS NOT NULL GROUP BY 1, 2, 3)) WHERE rank <= 10"
+)
+_CENTROIDS = (
+    "centroids AS (SELECT neighborhood_id, count(*) AS located, avg(geo_lon) AS lon, avg(geo_lat) AS lat FROM offenses "
+    "WHERE neighborhood_id IS NOT NULL AND geo_lon IS NOT NULL AND geo_lat IS NOT NULL GROUP BY 1)"
+)
+NEIGHBORHOOD_CENTROIDS_SQL = WITH_OFFENSES + ", " + _CENTROIDS + " SELECT * FROM centroids"
+ASSIGN_MISSING_NEIGHBORHOODS_SQL = (
+    WITH_OFFENSES + ", " + _CENTROIDS + " SELECT offense_id, neighborhood_id, distance_deg FROM (SELECT o.offense_id, "
+    "c.neighborhood_id, sqrt((o.geo_lon - c.lon) ** 2 + (o.geo_lat - c.lat) ** 2) AS distance_deg, row_number() OVER "
+    "(PARTITION BY o.offense_id ORDER BY (o.geo_lon - c.lon) ** 2 + (o.geo_lat - c.lat) ** 2, c.neighborhood_id) AS rn "
+    "FROM offenses o CROSS JOIN centroids c WHERE o.neighborhood_id IS NULL AND o.geo_lon IS NOT NULL "
+    "AND o.geo_lat IS NOT NULL) WHERE rn = 1"
+)
+NEAR_REPEAT_COUNTS_SQL = (
+    WITH_OFFENSES + ", p AS (SELECT offense_id, incident_id, geo_x, geo_y, first_occurrence_date AS t FROM offenses "
+    "WHERE geo_x IS NOT NULL AND geo_y IS NOT NULL) SELECT a.offense_id, count(b.offense_id) AS near_repeats FROM p a "
+    "LEFT JOIN p b ON a.incident_id <> b.incident_id AND abs(epoch(a.t) - epoch(b.t)) <= 172800 "
+    "AND (a.geo_x - b.geo_x) ** 2 + (a.geo_y - b.geo_y) ** 2 <= 328.0 * 328.0 GROUP BY 1"
+)

@@ -15,6 +15,7 @@ from blotter.operators import aggregates as A
 from blotter.operators import cleaning as C
 from blotter.operators import profiling as P
 from blotter.operators import selection as Sel
+from blotter.plans.sql_fragments import WITH_CLEANED
 from blotter.sources import tables
 
 
@@ -185,3 +186,82 @@ def filter_combined(
 ) -> DataFrame:
     """All three map filters at once."""
     return filter_incidents(spark, data_dir, neighborhood, category, min_victims)
+
+
+# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+
+DISTINCT_CATEGORIES_SQL = WITH_CLEANED + "SELECT DISTINCT offense_category_id FROM cleaned"
+DISTINCT_NEIGHBORHOODS_SQL = WITH_CLEANED + "SELECT DISTINCT neighborhood_id FROM cleaned"
+MAX_VICTIMS_SQL = WITH_CLEANED + "SELECT max(victim_count) AS max_victims FROM cleaned"
+INCIDENTS_BY_DAY_SQL = (
+    WITH_CLEANED + "SELECT CAST(first_occurrence_date AS DATE) AS date, count(*) AS count FROM cleaned GROUP BY 1"
+)
+VICTIMS_BY_DAY_SQL = (
+    WITH_CLEANED
+    + "SELECT CAST(first_occurrence_date AS DATE) AS date, CAST(sum(victim_count) AS BIGINT) AS count FROM cleaned GROUP BY 1"
+)
+INCIDENTS_BY_MONTH_SQL = (
+    WITH_CLEANED
+    + "SELECT strftime(first_occurrence_date, '%Y-%-m') AS date, count(*) AS count FROM cleaned GROUP BY 1"
+)
+VICTIMS_BY_MONTH_SQL = (
+    WITH_CLEANED
+    + "SELECT strftime(first_occurrence_date, '%Y-%-m') AS date, CAST(sum(victim_count) AS BIGINT) AS count FROM cleaned GROUP BY 1"
+)
+INCIDENTS_BY_YEAR_SQL = (
+    WITH_CLEANED + "SELECT strftime(first_occurrence_date, '%Y') AS date, count(*) AS count FROM cleaned GROUP BY 1"
+)
+VICTIMS_BY_YEAR_SQL = (
+    WITH_CLEANED
+    + "SELECT strftime(first_occurrence_date, '%Y') AS date, CAST(sum(victim_count) AS BIGINT) AS count FROM cleaned GROUP BY 1"
+)
+INCIDENTS_BY_NEIGHBORHOOD_SQL = (
+    WITH_CLEANED
+    + "SELECT neighborhood_id, count(*) AS count FROM cleaned GROUP BY 1 ORDER BY count DESC, neighborhood_id"
+)
+INCIDENTS_BY_CATEGORY_SQL = (
+    WITH_CLEANED
+    + "SELECT offense_category_id, count(*) AS count FROM cleaned GROUP BY 1 ORDER BY count DESC, offense_category_id"
+)
+VICTIMS_BY_NEIGHBORHOOD_SQL = (
+    WITH_CLEANED
+    + "SELECT neighborhood_id, CAST(sum(victim_count) AS BIGINT) AS count FROM cleaned GROUP BY 1 ORDER BY count DESC, neighborhood_id"
+)
+VICTIMS_BY_CATEGORY_SQL = (
+    WITH_CLEANED
+    + "SELECT offense_category_id, CAST(sum(victim_count) AS BIGINT) AS count FROM cleaned GROUP BY 1 ORDER BY count DESC, offense_category_id"
+)
+INCIDENTS_BY_OFFENSE_TYPE_SQL = (
+    WITH_CLEANED
+    + "SELECT offense_type_id, count(*) AS offenses, CAST(sum(victim_count) AS BIGINT) AS victims "
+    "FROM cleaned GROUP BY 1 ORDER BY offenses DESC, offense_type_id"
+)
+INCIDENT_TIMELINE_SQL = (
+    WITH_CLEANED
+    + "SELECT neighborhood_id, count(*) AS count_crimes, CAST(date_trunc('month', first_occurrence_date) AS DATE) AS date_month "
+    "FROM cleaned GROUP BY 1, 3 ORDER BY date_month, neighborhood_id"
+)
+VICTIM_TIMELINE_SQL = (
+    WITH_CLEANED
+    + "SELECT neighborhood_id, CAST(sum(victim_count) AS BIGINT) AS count_crimes, "
+    "CAST(date_trunc('month', first_occurrence_date) AS DATE) AS date_month "
+    "FROM cleaned GROUP BY 1, 3 ORDER BY neighborhood_id, date_month"
+)
+VICTIM_COUNT_DISTRIBUTION_SQL = (
+    WITH_CLEANED
+    + "SELECT victim_count AS num_victims, count(*) AS num_crimes FROM cleaned GROUP BY 1 ORDER BY num_crimes DESC, num_victims"
+)
+CATEGORY_NEIGHBORHOOD_COUNTS_SQL = (
+    WITH_CLEANED
+    + "SELECT offense_category_id, neighborhood_id, count(*) AS count_crimes FROM cleaned GROUP BY 1, 2"
+)
+_MAP_COLUMNS_SQL = "offense_category_id, geo_lon, geo_lat, neighborhood_id, victim_count"
+FILTER_INCIDENTS_SQL = WITH_CLEANED + f"SELECT {_MAP_COLUMNS_SQL} FROM cleaned WHERE victim_count >= 0"
+FILTER_NEIGHBORHOOD_SQL = WITH_CLEANED + f"SELECT {_MAP_COLUMNS_SQL} FROM cleaned WHERE neighborhood_id = 'union-yards'"
+FILTER_CATEGORY_SQL = WITH_CLEANED + f"SELECT {_MAP_COLUMNS_SQL} FROM cleaned WHERE offense_category_id = 'road-collision'"
+FILTER_MIN_VICTIMS_SQL = WITH_CLEANED + f"SELECT {_MAP_COLUMNS_SQL} FROM cleaned WHERE victim_count >= 2"
+FILTER_COMBINED_SQL = (
+    WITH_CLEANED
+    + f"SELECT {_MAP_COLUMNS_SQL} FROM cleaned WHERE neighborhood_id = 'union-yards' "
+    "AND offense_category_id = 'road-collision' AND victim_count >= 2"
+)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import revisions as R
+from blotter.plans.sql_fragments import OFFENSES_CTE, PARSED_REVISION_COLUMNS_SQL, RAW_COLUMNS_SQL
 from blotter.plans.quality import offense_table
 from blotter.sources import tables
 
@@ -42,3 +43,49 @@ def category_reclassifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated deliveries, orphan changes and changes after a delete."""
     return R.feed_checks(tables.offense_revisions(spark, data_dir), tables.offense_reports(spark, data_dir))
+
+
+# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+
+
+def _merge_sql(revision_filter: str) -> str:
+    return (
+        "WITH " + OFFENSES_CTE + ",\n"
+        "latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY offense_id "
+        "ORDER BY changed_at DESC, revision_id DESC) AS rn FROM offense_revisions WHERE " + revision_filter + ") WHERE rn = 1)\n"
+        "SELECT " + RAW_COLUMNS_SQL + ", CAST(NULL AS BIGINT) AS last_revision_id FROM offenses "
+        "WHERE offense_id NOT IN (SELECT offense_id FROM latest) "
+        "UNION ALL SELECT " + PARSED_REVISION_COLUMNS_SQL + ", revision_id AS last_revision_id FROM latest "
+        "WHERE change_type <> 'delete'"
+    )
+
+
+MERGE_OFFENSE_REVISIONS_SQL = _merge_sql("true")
+OFFENSES_AS_OF_SQL = _merge_sql("changed_at <= TIMESTAMP '2023-01-01 00:00:00'")
+OFFENSE_HISTORY_VERSIONS_SQL = (
+    "SELECT offense_id, revision_id, change_type, changed_at AS valid_from, "
+    "lead(changed_at) OVER w AS valid_to, (lead(changed_at) OVER w IS NULL AND change_type <> 'delete') AS is_current, "
+    "offense_category_id, neighborhood_id, victim_count FROM (SELECT DISTINCT * FROM offense_revisions) "
+    "WINDOW w AS (PARTITION BY offense_id ORDER BY changed_at, revision_id)"
+)
+REVISION_ACTIVITY_BY_DAY_SQL = (
+    "SELECT CAST(changed_at AS DATE) AS change_date, change_type, count(DISTINCT revision_id) AS revisions, "
+    "count(DISTINCT offense_id) AS offenses FROM offense_revisions GROUP BY 1, 2"
+)
+CATEGORY_RECLASSIFICATIONS_SQL = (
+    "SELECT from_category, to_category, count(*) AS changes FROM (SELECT "
+    "lag(offense_category_id) OVER w AS from_category, offense_category_id AS to_category, row_number() OVER w AS rn "
+    "FROM (SELECT DISTINCT revision_id, offense_id, changed_at, offense_category_id FROM offense_revisions "
+    "WHERE change_type IN ('insert', 'update')) WINDOW w AS (PARTITION BY offense_id ORDER BY changed_at, revision_id)) "
+    "WHERE rn > 1 AND from_category IS DISTINCT FROM to_category GROUP BY 1, 2"
+)
+REVISION_FEED_CHECKS_SQL = (
+    "WITH d AS (SELECT DISTINCT revision_id, offense_id, changed_at, change_type FROM offense_revisions), "
+    "m AS (SELECT *, coalesce(max(CASE WHEN change_type = 'insert' THEN 1 ELSE 0 END) OVER w, 0) AS ins_before, "
+    "coalesce(max(CASE WHEN change_type = 'delete' THEN 1 ELSE 0 END) OVER w, 0) AS del_before FROM d "
+    "WINDOW w AS (PARTITION BY offense_id ORDER BY changed_at, revision_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) "
+    "SELECT 'duplicate_deliveries' AS check, (SELECT count(*) FROM offense_revisions) - (SELECT count(*) FROM d) AS violations "
+    "UNION ALL SELECT 'orphan_changes', count(*) FROM m WHERE change_type IN ('update', 'delete') AND ins_before = 0 "
+    "AND offense_id NOT IN (SELECT offense_id FROM offense_reports) "
+    "UNION ALL SELECT 'changes_after_delete', count(*) FROM m WHERE change_type IN ('insert', 'update') AND del_before = 1"
+)

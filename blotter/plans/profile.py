@@ -11,6 +11,7 @@ from blotter.operators import aggregates as A
 from blotter.operators import cleaning as C
 from blotter.operators import profiling as P
 from blotter.operators import selection as Sel
+from blotter.plans.sql_fragments import RAW_COLUMNS_SQL, WITH_CLEANED, parse_time_sql
 from blotter.sources import tables
 
 
@@ -120,3 +121,68 @@ def sampled_category_estimates(
     return sampled.groupBy(S.CATEGORY).agg(
         F.round(F.count(F.lit(1)) / F.lit(float(fraction))).cast("bigint").alias("estimated_count")
     )
+
+
+# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+
+_NUMERIC_INTS = [
+    "offense_code", "offense_code_extension", "district_id", "precinct_id", "is_crime", "is_traffic", "victim_count",
+]
+_NUMERIC_DOUBLES = ["geo_x", "geo_y", "geo_lon", "geo_lat"]
+
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM offense_reports"
+MISSING_COUNTS_SQL = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c})) AS {c}" if c in _NUMERIC_DOUBLES
+    else f"count(*) FILTER (WHERE {c} IS NULL) AS {c}"
+    for c in RAW_COLUMNS_SQL.split(", ")
+) + " FROM offense_reports"
+SCHEMA_PROFILE_SQL = (
+    "SELECT CAST(row_number() OVER () AS INTEGER) AS ordinal, lower(column_name) AS column_name, "
+    "CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' "
+    "WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(column_type) END AS data_type "
+    "FROM (DESCRIBE offense_reports)"
+)
+IMPUTE_MEAN_SQL = (
+    "WITH m AS (SELECT "
+    + ", ".join(
+        [f"avg({c}) AS {c}" for c in _NUMERIC_INTS]
+        + [f"avg(CASE WHEN NOT isnan({c}) THEN {c} END) AS {c}" for c in _NUMERIC_DOUBLES]
+    )
+    + " FROM offense_reports) SELECT "
+    + ", ".join(
+        f"coalesce(r.{c}, CAST(trunc(m.{c}) AS INTEGER)) AS {c}" if c in _NUMERIC_INTS
+        else f"CASE WHEN r.{c} IS NULL OR isnan(r.{c}) THEN m.{c} ELSE r.{c} END AS {c}" if c in _NUMERIC_DOUBLES
+        else f"r.{c}"
+        for c in RAW_COLUMNS_SQL.split(", ")
+    )
+    + " FROM offense_reports r, m"
+)
+PARSE_TIMESTAMPS_SQL = (
+    "SELECT offense_id, "
+    + ", ".join(f"{parse_time_sql(c)} AS {c}" for c in ("first_occurrence_date", "last_occurrence_date", "reported_date"))
+    + " FROM offense_reports"
+)
+DROP_COLUMNS_SQL = (
+    "SELECT offense_type_id, offense_category_id, first_occurrence_date, reported_date, geo_x, geo_y, "
+    "geo_lon, geo_lat, neighborhood_id, is_crime, is_traffic, victim_count FROM offense_reports"
+)
+SELECT_NUMERIC_COLUMNS_SQL = (
+    "SELECT offense_code, offense_code_extension, geo_x, geo_y, geo_lon, geo_lat, district_id, precinct_id, "
+    "is_crime, is_traffic, victim_count FROM offense_reports"
+)
+FILL_CONSTANT_SQL = "SELECT " + ", ".join(
+    "coalesce(neighborhood_id, '1') AS neighborhood_id" if c == "neighborhood_id" else c
+    for c in RAW_COLUMNS_SQL.split(", ")
+) + " FROM offense_reports"
+CLEAN_INCIDENTS_SQL = WITH_CLEANED + "SELECT * FROM cleaned"
+_OCCURRED = parse_time_sql("first_occurrence_date")
+DATE_PARTS_SQL = (
+    f"SELECT offense_id, o AS occurred, CAST(year(o) AS INTEGER) AS year, CAST(month(o) AS INTEGER) AS month, "
+    f"CAST(day(o) AS INTEGER) AS day FROM (SELECT offense_id, {_OCCURRED} AS o FROM offense_reports)"
+)
+PERIOD_LABELS_SQL = (
+    f"SELECT offense_id, o AS occurred, CAST(year(o) AS INTEGER) AS year, CAST(month(o) AS INTEGER) AS month, "
+    f"CAST(day(o) AS INTEGER) AS day, CAST(o AS DATE) AS date_day, CAST(date_trunc('month', o) AS DATE) AS date_month, "
+    f"strftime(o, '%Y-%-m') AS month_label, strftime(o, '%Y') AS year_label "
+    f"FROM (SELECT offense_id, {_OCCURRED} AS o FROM offense_reports)"
+)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter import schema as S
 from blotter.operators import validation as V
+from blotter.plans.sql_fragments import CLASSIFIED_CTE, FLAGGED_CTE, RAW_COLUMNS_SQL, WITH_OFFENSES
 from blotter.session import ensure_checkpoint_dir, new_scratch_path
 from blotter.sources import tables
 
@@ -121,3 +122,62 @@ def ingest_offense_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_scratch_path(spark, "ingest")
     report = run_ingest(*_inputs(spark, data_dir), f"{root}/offenses", f"{root}/quarantine")
     return read_offense_table(spark, report.offenses_path)
+
+
+# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+
+_RULES_SQL = ["bad_first_occurrence", "bad_reported_date", "code_mismatch", "unknown_neighborhood", "bad_location"]
+
+VALIDATE_OFFENSE_REPORTS_SQL = (
+    "WITH " + FLAGGED_CTE + "\n"
+    + " UNION ALL ".join(f"SELECT '{r}' AS rule, count(*) FILTER (WHERE {r}) AS violations FROM flagged" for r in _RULES_SQL)
+)
+QUARANTINE_OFFENSE_REPORTS_SQL = (
+    "WITH " + CLASSIFIED_CTE + "\n"
+    + "SELECT " + RAW_COLUMNS_SQL + ", list_filter(["
+    + ", ".join(f"CASE WHEN {r} THEN '{r}' END" for r in _RULES_SQL)
+    + ", CASE WHEN versions > 1 THEN 'conflicting_versions' END], lambda x: x IS NOT NULL) AS reasons "
+    + "FROM classified WHERE versions > 1 OR " + " OR ".join(_RULES_SQL)
+)
+INGEST_OFFENSE_REPORTS_SQL = WITH_OFFENSES + "SELECT * FROM offenses"
+DEDUPE_OFFENSE_REPORTS_SQL = "SELECT DISTINCT * FROM offense_reports"
+_OTHER = [c for c in RAW_COLUMNS_SQL.split(", ") if c != "offense_id"]
+CONFLICTING_OFFENSE_ROWS_SQL = (
+    "WITH v AS (SELECT offense_id, count(*) AS versions FROM (SELECT DISTINCT * FROM offense_reports) "
+    "GROUP BY 1 HAVING count(*) > 1) "
+    "SELECT r.offense_id, any_value(v.versions) AS versions, count(*) AS rows, list_filter(["
+    + ", ".join(
+        f"CASE WHEN count(DISTINCT r.{c}) + CASE WHEN count(*) FILTER (WHERE r.{c} IS NULL) > 0 THEN 1 ELSE 0 END > 1 "
+        f"THEN '{c}' END"
+        for c in _OTHER
+    )
+    + "], lambda x: x IS NOT NULL) AS changed_columns FROM offense_reports r JOIN v USING (offense_id) GROUP BY r.offense_id"
+)
+CHECK_OFFENSE_CODES_SQL = (
+    "SELECT DISTINCT r.offense_id, r.offense_code, r.offense_code_extension, r.offense_type_id, r.offense_category_id, "
+    "CASE WHEN c.offense_code IS NULL THEN 'unknown_code' "
+    "WHEN r.offense_type_id IS DISTINCT FROM c.offense_type_id THEN 'type_mismatch' "
+    "ELSE 'category_mismatch' END AS problem "
+    "FROM offense_reports r LEFT JOIN offense_codes c "
+    "ON r.offense_code = c.offense_code AND r.offense_code_extension = c.offense_code_extension "
+    "WHERE c.offense_code IS NULL OR r.offense_type_id IS DISTINCT FROM c.offense_type_id "
+    "OR r.offense_category_id IS DISTINCT FROM c.offense_category_id"
+)
+UNKNOWN_NEIGHBORHOOD_IDS_SQL = (
+    "WITH u AS (SELECT neighborhood_id, count(*) AS rows FROM offense_reports WHERE neighborhood_id IS NOT NULL "
+    "AND neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods) GROUP BY 1) "
+    "SELECT u.neighborhood_id, u.rows, n.neighborhood_id AS matches FROM u LEFT JOIN neighborhoods n "
+    "ON regexp_replace(lower(regexp_replace(u.neighborhood_id, '^\\s+|\\s+$', '', 'g')), '\\s+', '-', 'g') = n.neighborhood_id"
+)
+ENRICH_WITH_OFFENSE_CODES_SQL = (
+    "SELECT r.offense_id, r.offense_code, r.offense_code_extension, c.offense_type_name, "
+    "c.offense_category_id AS lookup_category_id, c.offense_category_name FROM offense_reports r "
+    "LEFT JOIN offense_codes c ON r.offense_code = c.offense_code AND r.offense_code_extension = c.offense_code_extension"
+)
+GEO_OUTLIERS_SQL = (
+    "SELECT DISTINCT offense_id, geo_lon, geo_lat, problem FROM (SELECT offense_id, geo_lon, geo_lat, "
+    "CASE WHEN coalesce(isnan(geo_lon), false) OR coalesce(isnan(geo_lat), false) THEN 'nan' "
+    "WHEN geo_lon = 0.0 AND geo_lat = 0.0 THEN 'zero' "
+    "WHEN (geo_lon IS NULL) <> (geo_lat IS NULL) THEN 'partial' END AS problem FROM offense_reports) "
+    "WHERE problem IS NOT NULL"
+)
