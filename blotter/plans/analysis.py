@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schema as S
+from blotter.operators import forecast as FC
 from blotter.operators import incidents as I
 from blotter.operators import near_repeats as NR
 from blotter.operators import spatial as G
@@ -82,6 +83,11 @@ def top_neighborhoods_per_category(spark: SparkSession, data_dir: str) -> DataFr
     return I.top_per_group(cleaned(spark, data_dir), S.CATEGORY, S.AREA, 5)
 
 
+def monthly_count_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, history: int = 24) -> DataFrame:
+    """Next months' offense rows per neighborhood from a linear trend over recent months."""
+    return FC.monthly_trend_forecast(cleaned(spark, data_dir), S.AREA, horizon, history)
+
+
 # --- over the ingested offense table -------------------------------------------
 
 
