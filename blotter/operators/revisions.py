@@ -9,9 +9,9 @@ always beats the base row).  That is one shuffle on ``offense_id`` with
 map-side partial aggregation, instead of a full outer join that would
 shuffle both sides and then still need the per-offense maximum.
 
-History queries order each offense's distinct revisions with a window; the
-feed is hash-partitioned on ``offense_id`` once, and the distinct (which
-includes ``offense_id`` among its columns) reuses that partitioning.
+History queries order each offense's distinct revisions with a window.
+Repeated deliveries are removed first by an aggregate that combines
+map-side, so a burst of copies never reaches one task.
 """
 
 from __future__ import annotations
@@ -71,8 +71,8 @@ def apply_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def distinct_revisions(revisions: DataFrame) -> DataFrame:
-    """Each revision once (repeated deliveries are identical rows), partitioned by offense."""
-    return revisions.repartition("offense_id").dropDuplicates()
+    """Each revision once: repeated deliveries are identical rows and collapse map-side."""
+    return revisions.dropDuplicates()
 
 
 def _revision_order():
@@ -112,8 +112,7 @@ def activity_by_day(revisions: DataFrame) -> DataFrame:
         F.to_date("changed_at").alias("change_date"), "change_type", "offense_id", "revision_id"
     )
     per_offense = (
-        keyed.repartition("change_date", "change_type", "offense_id")
-        .dropDuplicates()
+        keyed.dropDuplicates()
         .groupBy("change_date", "change_type", "offense_id")
         .agg(F.count(F.lit(1)).alias("_revisions"))
     )

@@ -15,11 +15,10 @@ Ingest also sets aside ``conflicting_versions``: offense ids exported with
 more than one distinct full row.
 
 Plan shape: both lookups are tiny and size-checked, so they join by
-broadcast (no shuffle of the extract).  Deduplication and the per-offense
-version count share a single exchange: the extract is hash-partitioned on
-``offense_id`` once, and both the all-column distinct and the per-offense
-window reuse that partitioning.  Offense ids are near-unique, so this key
-cannot be skewed the way neighborhoods or categories are.
+broadcast (no shuffle of the extract).  Exact repeats are removed by an
+all-column aggregate that combines map-side first, so even a huge group of
+identical copies shrinks to one row before any shuffle; the per-offense
+version count then runs as a window over distinct rows only.
 """
 
 from __future__ import annotations
@@ -95,14 +94,15 @@ def validation_counts(raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame
 def distinct_versions(raw: DataFrame) -> DataFrame:
     """Distinct full rows with ``copies`` (exact repeats) and ``versions`` per offense id.
 
-    One exchange on ``offense_id`` serves both the distinct and the window.
-    NaN equals NaN and NULL equals NULL when rows are compared.
+    The all-column aggregate runs partially on the map side, so however many
+    copies of one row exist they collapse before the shuffle; only distinct
+    rows reach the per-offense window.  NaN equals NaN and NULL equals NULL
+    when rows are compared.
     """
     cols = list(raw.columns)
     by_offense = Window.partitionBy("offense_id")
     return (
-        raw.repartition("offense_id")
-        .groupBy(*cols)
+        raw.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .withColumn("versions", F.count(F.lit(1)).over(by_offense))
     )
