@@ -28,16 +28,23 @@ def _as_column(c: str | Column) -> Column:
 
 
 def parse_time_text(c: str | Column) -> Column:
-    """Parse ``M/d/yyyy h:mm:ss AM`` text into ``timestamp_ntz``; bad text is NULL."""
+    """Parse ``M/d/yyyy h:mm:ss AM`` text into ``timestamp_ntz``; bad text is NULL.
+
+    One anchored ``rlike`` (its pattern is compiled once per task) checks the
+    layout; the parts are then cut out with ``substring_index``, which needs
+    no regular expression, and assembled with ``try_make_timestamp_ntz``.
+    """
     text = _as_column(c)
-    parts = F.split(text, "[/ :]")
-    month = F.get(parts, F.lit(0)).try_cast("int")
-    day = F.get(parts, F.lit(1)).try_cast("int")
-    year = F.get(parts, F.lit(2)).try_cast("int")
-    hour12 = F.get(parts, F.lit(3)).try_cast("int")
-    minute = F.get(parts, F.lit(4)).try_cast("int")
-    second = F.get(parts, F.lit(5)).try_cast("int")
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(F.get(parts, F.lit(6)) == "PM", 12).otherwise(0)
+    date_part = F.substring_index(text, " ", 1)
+    clock = F.substring_index(F.substring_index(text, " ", 2), " ", -1)
+    month = F.substring_index(date_part, "/", 1).try_cast("int")
+    day = F.substring_index(F.substring_index(date_part, "/", 2), "/", -1).try_cast("int")
+    year = F.substring_index(date_part, "/", -1).try_cast("int")
+    hour12 = F.substring_index(clock, ":", 1).try_cast("int")
+    minute = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).try_cast("int")
+    second = F.substring_index(clock, ":", -1).try_cast("int")
+    pm = F.substring_index(text, " ", -1) == F.lit("PM")
+    hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, 12).otherwise(0)
     valid = (
         text.rlike(TIME_TEXT_PATTERN)
         & hour12.between(1, 12)
