@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter import schema as S
 from blotter.functions.geo import grid_cell
+from blotter.session import ensure_checkpoint_dir
 
 # Most centers that may be inlined into an expression for nearest-center search.
 MAX_INLINE_CENTERS = 5_000
@@ -114,6 +115,7 @@ def kmeans_hotspots(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
+    ensure_checkpoint_dir(offenses.sparkSession)
     points = located(offenses).select(F.col(S.LON).alias("lon"), F.col(S.LAT).alias("lat")).checkpoint()
     vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vec)
@@ -152,5 +154,5 @@ def kmeans_hotspots(
 
 def _farthest_point(points: DataFrame, centers: list[tuple]) -> tuple[float, float]:
     best = _nearest(centers, F.col("lon"), F.col("lat"))
-    row = points.select("lon", "lat", best["d2"].alias("d2")).orderBy(F.col("d2").desc()).first()
-    return float(row["lon"]), float(row["lat"])
+    far = points.agg(F.max_by(F.struct("lon", "lat"), best["d2"]).alias("p")).first()["p"]
+    return float(far["lon"]), float(far["lat"])

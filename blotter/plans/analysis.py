@@ -189,7 +189,7 @@ def approx_top_addresses(spark: SparkSession, data_dir: str, share: float = 0.00
     return counts.where(F.col("approx_rows") >= F.lit(share * total))
 
 
-# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+# --- each report's result stated in SQL (DuckDB dialect), checked by the tests ---
 
 _DAILY = (
     "daily AS (SELECT CAST(first_occurrence_date AS DATE) AS date, count(*) AS offenses, "

@@ -188,7 +188,7 @@ def filter_combined(
     return filter_incidents(spark, data_dir, neighborhood, category, min_victims)
 
 
-# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+# --- each report's result stated in SQL (DuckDB dialect), checked by the tests ---
 
 DISTINCT_CATEGORIES_SQL = WITH_CLEANED + "SELECT DISTINCT offense_category_id FROM cleaned"
 DISTINCT_NEIGHBORHOODS_SQL = WITH_CLEANED + "SELECT DISTINCT neighborhood_id FROM cleaned"

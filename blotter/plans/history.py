@@ -45,7 +45,7 @@ def revision_feed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.feed_checks(tables.offense_revisions(spark, data_dir), tables.offense_reports(spark, data_dir))
 
 
-# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+# --- each report's result stated in SQL (DuckDB dialect), checked by the tests ---
 
 
 def _merge_sql(revision_filter: str) -> str:

@@ -123,7 +123,7 @@ def sampled_category_estimates(
     )
 
 
-# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+# --- each report's result stated in SQL (DuckDB dialect), checked by the tests ---
 
 _NUMERIC_INTS = [
     "offense_code", "offense_code_extension", "district_id", "precinct_id", "is_crime", "is_traffic", "victim_count",

@@ -124,7 +124,7 @@ def ingest_offense_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_offense_table(spark, report.offenses_path)
 
 
-# --- reference SQL (DuckDB dialect) stating what each report returns ------------
+# --- each report's result stated in SQL (DuckDB dialect), checked by the tests ---
 
 _RULES_SQL = ["bad_first_occurrence", "bad_reported_date", "code_mismatch", "unknown_neighborhood", "bad_location"]
 

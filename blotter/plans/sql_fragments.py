@@ -1,6 +1,6 @@
-"""Shared SQL text for the reference queries kept beside each report.
+"""Shared SQL text for the SQL statements kept beside each report.
 
-The reference queries restate, in plain SQL over the tables
+The statements restate, in plain SQL over the tables
 ``offense_reports``, ``offense_revisions``, ``offense_codes`` and
 ``neighborhoods``, what each report returns.  Tests run them on DuckDB and
 compare the results with the Spark reports.  This module holds the pieces

@@ -1,4 +1,4 @@
-"""Helpers comparing Spark results with reference SQL run on DuckDB."""
+"""Helpers comparing Spark results with the same results stated in SQL and run on DuckDB."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
-"""Every report that carries reference SQL must return exactly its rows.
+"""Every report that carries an SQL statement of its result must return exactly its rows.
 
-Reference SQL lives beside each report as a ``<REPORT>_SQL`` constant; the
+The SQL lives beside each report as a ``<REPORT>_SQL`` constant; the
 report itself is the function of the same name taking ``(spark, data_dir)``.
 Both the small scale set and the odd set (NULLs, repeats, repeated keys) are
 checked.
@@ -30,7 +30,7 @@ def _cases():
 CASES = _cases()
 
 
-def test_every_reference_has_a_report():
+def test_every_statement_has_a_report():
     assert len(CASES) >= 60
 
 
