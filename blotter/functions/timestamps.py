@@ -60,8 +60,6 @@ def parse_time_text(c: str | Column) -> Column:
 def to_wall_clock(c: str | Column, data_type: T.DataType) -> Column:
     """Parse a text time column; a column that already holds times passes through."""
     col = _as_column(c)
-    if isinstance(data_type, T.TimestampNTZType):
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
         return col
-    if isinstance(data_type, T.TimestampType):
-        return col.cast(T.TimestampNTZType())
     return parse_time_text(col)
