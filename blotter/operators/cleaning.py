@@ -2,8 +2,10 @@
 
 ``clean_incidents`` chains them into the cleaning job's transformation:
 twenty raw columns in, twelve cleaned columns out, one row per input row.
-Only mean fitting runs a Spark job (one global aggregate); everything else
-is a lazy projection fused into whole-stage code.
+Everything is lazy: column means enter the plan as scalar subqueries, so
+Catalyst runs only the ones a query reads; the rest is a projection fused
+into whole-stage code.  ``fit_means`` / ``apply_means`` remain for callers
+that want the fill values themselves (the cleaning job reports them).
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,14 +83,39 @@ def apply_means(df: DataFrame, means: dict[str, float]) -> DataFrame:
     return df.select(*[replacements.get(n, F.col(n)) for n in df.columns])
 
 
+def lazy_means(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Per column, a scalar subquery holding its fill value (mean over valid values).
+
+    Integer columns get the mean truncated toward zero.  Nothing runs until a
+    query uses the value, and Catalyst drops the subquery of any column the
+    query never reads, so a report that needs no imputed column pays nothing.
+    A column with no valid value raises an error naming it when a row needs it.
+    """
+    fills: dict[str, Column] = {}
+    for name in columns:
+        dtype = df.schema[name].dataType
+        mean = df.agg(F.avg(F.when(_valid(df, name), F.col(name))).cast(dtype).alias(name)).scalar()
+        missing = F.raise_error(F.lit(f"cannot impute column with no valid value: {name}")).cast(dtype)
+        fills[name] = F.coalesce(mean, missing)
+    return fills
+
+
 def impute_mean(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill NULL/NaN in numeric columns with the column mean (like ``pyspark.ml`` Imputer).
 
-    ``columns`` defaults to every int, float and double column.  Imputing the
-    output again changes nothing.
+    ``columns`` defaults to every int, float and double column; integer means
+    are truncated toward zero and each column keeps its type.  The means are
+    scalar subqueries of the same plan (see :func:`lazy_means`), so the fill
+    stays lazy.  Imputing the output again changes nothing.
     """
     cols = list(columns) if columns is not None else select_numeric_columns(df)
-    return apply_means(df, fit_means(df, cols))
+    fills = lazy_means(df, cols)
+    return df.select(
+        *[
+            F.when(_valid(df, n), F.col(n)).otherwise(fills[n]).alias(n) if n in fills else F.col(n)
+            for n in df.columns
+        ]
+    )
 
 
 def fill_constant(df: DataFrame, column: str, value) -> DataFrame:

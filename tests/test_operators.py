@@ -111,8 +111,10 @@ def test_impute_keeps_types_and_fails_on_empty_column(spark):
     df = spark.createDataFrame([(-1, None), (-2, None), (-2, None), (None, None)], "a int, b double")
     assert [r.a for r in C.impute_mean(df, ["a"]).collect()] == [-1, -2, -2, -1]
     assert dict(C.impute_mean(df, ["a"]).dtypes)["a"] == "int"
+    with pytest.raises(Exception, match="no valid value: b"):
+        C.impute_mean(df, ["b"]).collect()
     with pytest.raises(ValueError, match="b"):
-        C.impute_mean(df, ["b"])
+        C.fit_means(df, ["b"])
 
 
 def test_bigint_columns_are_not_imputed_by_default(spark):
