@@ -10,6 +10,7 @@ empty field and NaN as ``NaN``, and fails rather than overwrite.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Reader and writer options shared by both directions so a round trip is exact.
@@ -23,20 +24,50 @@ _COMMON = {
     "encoding": "UTF-8",
 }
 
+# Numeric types from narrowest to widest, for widening inferred columns.
+_NUMERIC_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4, T.FloatType: 5, T.DoubleType: 6}
+
+
+def _rank(dtype: T.DataType) -> int:
+    return _NUMERIC_RANK.get(type(dtype), 0)
+
+
+def widen_numeric(df: DataFrame, declared: T.StructType) -> DataFrame:
+    """Cast inferred numeric columns up to their declared type, never down.
+
+    Inference picks the narrowest type that holds the values seen, so 64-bit
+    identifiers whose current values fit in 32 bits come back as int; the
+    declared extract schema restores them without overriding inference
+    anywhere else.
+    """
+    wanted = {f.name.lower(): f.dataType for f in declared.fields}
+    cols = []
+    for f in df.schema.fields:
+        target = wanted.get(f.name.lower())
+        if target is not None and 0 < _rank(f.dataType) < _rank(target):
+            cols.append(F.col(f.name).cast(target).alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
     multi_line: bool = False,
+    widen_to: T.StructType | None = None,
 ) -> DataFrame:
-    """Read CSV text with a header; infer types unless ``schema`` is given."""
+    """Read CSV text with a header; infer types unless ``schema`` is given.
+
+    With inference, ``widen_to`` (a declared schema) widens numeric columns
+    whose inferred type is narrower than declared.
+    """
     reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower())
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+        return reader.schema(schema).csv(path)
+    df = reader.option("inferSchema", "true").csv(path)
+    return widen_numeric(df, widen_to) if widen_to is not None else df
 
 
 def write_csv(df: DataFrame, path: str, files: int = 1, mode: str = "error") -> str:

@@ -232,3 +232,17 @@ def test_period_labels(spark):
     assert rows[0].month_label == "2021-3" and rows[0].year_label == "2021"
     assert rows[0].date_month == dt.date(2021, 3, 1) and rows[0].day == 9
     assert rows[1].month_label is None and rows[1].date_day is None
+
+
+def test_csv_inference_widens_to_declared_types(spark, tmp_path):
+    from blotter.sources.csv import read_csv, write_csv
+
+    # Made-up rows: an id that fits 32 bits and a small code.
+    df = spark.createDataFrame([(1000, 7, "a b "), (2000, 8, None)], "incident_id bigint, offense_code int, t string")
+    path = str(tmp_path / "csv")
+    write_csv(df, path)
+    inferred = read_csv(spark, path)
+    assert dict(inferred.dtypes)["incident_id"] == "int"
+    widened = read_csv(spark, path, widen_to=df.schema)
+    assert widened.dtypes == df.dtypes
+    assert sorted(map(tuple, widened.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
