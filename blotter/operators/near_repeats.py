@@ -46,6 +46,13 @@ _EPOCH = dt.datetime(1970, 1, 1)
 
 
 def _points(offenses: DataFrame) -> DataFrame:
+    """Located offenses as narrow points, materialised once.
+
+    The points feed the site index and both sides of the neighbor join; a
+    reliable checkpoint of these five columns is much cheaper than
+    recomputing the offense table for each use, and cuts the lineage.
+    """
+    ensure_checkpoint_dir(offenses.sparkSession)
     t = F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col("first_occurrence_date"))
     return offenses.where(
         F.col("geo_x").isNotNull() & F.col("geo_y").isNotNull() & F.col("first_occurrence_date").isNotNull()
@@ -55,7 +62,7 @@ def _points(offenses: DataFrame) -> DataFrame:
         F.col("geo_x").alias("sx"),
         F.col("geo_y").alias("sy"),
         t.alias("t"),
-    )
+    ).checkpoint()
 
 
 def site_pairs(points: DataFrame, radius: float = RADIUS_FT) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter import schema as S
 from blotter.functions.periods import day_of, hours_between, month_start, months_between_starts
+from blotter.session import ensure_checkpoint_dir
 
 
 def daily_counts(df: DataFrame, ts: str = S.TIME) -> DataFrame:
@@ -31,9 +32,12 @@ def gap_filled_daily(df: DataFrame, ts: str = S.TIME) -> DataFrame:
     """Every date from the first through the last occurrence, zero-filled.
 
     The calendar comes from the daily aggregate's min and max date, so its
-    size is the number of days spanned, independent of the row count.
+    size is the number of days spanned, independent of the row count.  The
+    daily aggregate is used twice, so it is checkpointed (it has one row per
+    day) instead of scanning the rows twice.
     """
-    daily = daily_counts(df, ts)
+    ensure_checkpoint_dir(df.sparkSession)
+    daily = daily_counts(df, ts).checkpoint()
     calendar = daily.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("date")
     )
@@ -75,7 +79,8 @@ def trailing_stats(series: DataFrame, value: str, days: int = 28) -> DataFrame:
 
 def daily_anomalies(df: DataFrame, days: int = 28, sigmas: float = 3.0) -> DataFrame:
     """Dates whose offense count exceeds trailing mean + ``sigmas`` x trailing SD."""
-    stats = trailing_stats(gap_filled_daily(df), "offenses", days)
+    series = gap_filled_daily(df.select(S.TIME, S.VICTIMS)).select("date", "offenses").checkpoint()
+    stats = trailing_stats(series, "offenses", days)
     return stats.where(
         F.col("offenses") > F.col("trailing_mean") + F.lit(sigmas) * F.col("trailing_sd")
     ).select("date", "offenses", "trailing_mean", "trailing_sd")
