@@ -13,7 +13,8 @@ restarted at any micro-batch boundary without losing or repeating rows:
   snapshot folder named by batch id, so a replayed batch rewrites only its
   own folder.
 * ``start_ingest`` / ``start_revision_upsert`` -- ``foreachBatch`` merges
-  into a state table hash-partitioned by ``offense_id`` bucket.  A batch
+  into a state table partitioned by ``offense_id`` bucket (a hash bucket, or
+  an id range with ``ids_per_bucket``).  A batch
   rewrites only the buckets it touches (dynamic partition overwrite) from
   the stored rows plus the new ones; the new bucket contents are
   checkpointed first so a bucket is never read and overwritten by the same
@@ -34,7 +35,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter import schema as S
 from blotter.functions.timestamps import parse_time_text
-from blotter.operators import revisions as R
 from blotter.operators import validation as V
 from blotter.session import ensure_checkpoint_dir
 
@@ -98,8 +98,20 @@ def read_latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
 # --- bucketed state tables --------------------------------------------------------
 
 
-def _with_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", F.pmod(F.xxhash64("offense_id"), F.lit(buckets)).cast("int"))
+def _with_bucket(df: DataFrame, buckets: int, ids_per_bucket: int | None = None) -> DataFrame:
+    """Add the state bucket of each offense.
+
+    By default a hash of ``offense_id`` spreads offenses evenly over
+    ``buckets``.  With ``ids_per_bucket`` the bucket is a range of ids
+    instead: when ids grow with report time, as in an append-mostly extract,
+    a micro-batch then touches only the newest buckets plus the few holding
+    late or conflicting rows.  A state table must keep one scheme for life.
+    """
+    if ids_per_bucket:
+        bucket = F.floor(F.col("offense_id") / F.lit(int(ids_per_bucket)))
+    else:
+        bucket = F.pmod(F.xxhash64("offense_id"), F.lit(buckets))
+    return df.withColumn("bucket", bucket.cast("bigint"))
 
 
 def _stored_buckets(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame:
@@ -132,6 +144,7 @@ def start_ingest(
     checkpoint: str,
     buckets: int = DEFAULT_BUCKETS,
     available_now: bool = True,
+    ids_per_bucket: int | None = None,
 ) -> StreamingQuery:
     """Validate and load raw rows as they stream in.
 
@@ -143,10 +156,10 @@ def start_ingest(
     """
     spark = stream.sparkSession
     ensure_checkpoint_dir(spark)
-    raw_schema = _with_bucket(spark.createDataFrame([], S.RAW_SCHEMA), buckets).schema
+    raw_schema = _with_bucket(spark.createDataFrame([], S.RAW_SCHEMA), buckets, ids_per_bucket).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = _with_bucket(batch.select(*S.RAW_COLUMNS), buckets).dropDuplicates()
+        fresh = _with_bucket(batch.select(*S.RAW_COLUMNS), buckets, ids_per_bucket).dropDuplicates()
         touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -154,7 +167,7 @@ def start_ingest(
         rows = stored.unionByName(fresh).dropDuplicates().checkpoint()
         _overwrite_buckets(rows, f"{state_path}/rows")
         classified = V.classify(rows.drop("bucket"), codes, neighborhoods)
-        _overwrite_buckets(_with_bucket(classified, buckets).checkpoint(), f"{state_path}/classified")
+        _overwrite_buckets(_with_bucket(classified, buckets, ids_per_bucket).checkpoint(), f"{state_path}/classified")
 
     return _writer(stream, checkpoint, available_now).foreachBatch(merge).start()
 
@@ -218,9 +231,11 @@ def _latest(rows: DataFrame) -> DataFrame:
     )
 
 
-def init_upsert_state(base: DataFrame, state_path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def init_upsert_state(
+    base: DataFrame, state_path: str, buckets: int = DEFAULT_BUCKETS, ids_per_bucket: int | None = None
+) -> None:
     """Seed the upsert state with the ingested offense table."""
-    _with_bucket(_as_state(base), buckets).repartition("bucket").write.mode("errorifexists").partitionBy(
+    _with_bucket(_as_state(base), buckets, ids_per_bucket).repartition("bucket").write.mode("errorifexists").partitionBy(
         "bucket"
     ).parquet(state_path)
 
@@ -231,6 +246,7 @@ def start_revision_upsert(
     checkpoint: str,
     buckets: int = DEFAULT_BUCKETS,
     available_now: bool = True,
+    ids_per_bucket: int | None = None,
 ) -> StreamingQuery:
     """Apply the change feed as it streams in; the state keeps deletes as tombstones.
 
@@ -243,12 +259,14 @@ def start_revision_upsert(
     state_schema = spark.read.parquet(state_path).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = _with_bucket(_latest(_revisions_as_state(batch)), buckets)
+        fresh = _with_bucket(_latest(_revisions_as_state(batch)), buckets, ids_per_bucket)
         touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
         if not touched:
             return
         stored = _stored_buckets(spark, state_path, state_schema, touched)
-        merged = _with_bucket(_latest(stored.drop("bucket").unionByName(fresh.drop("bucket"))), buckets)
+        merged = _with_bucket(
+            _latest(stored.drop("bucket").unionByName(fresh.drop("bucket"))), buckets, ids_per_bucket
+        )
         _overwrite_buckets(merged.checkpoint(), state_path)
 
     return _writer(stream, checkpoint, available_now).foreachBatch(merge).start()
