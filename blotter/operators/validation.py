@@ -67,19 +67,32 @@ def _join_neighborhoods(df: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     return df.join(lk, df["neighborhood_id"] == lk["_lk_nbhd"], "left")
 
 
-def rule_flags(raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
-    """The raw rows with one boolean column per rule (never NULL)."""
+# Parsed time columns carried from validation to the offense rows, so each
+# row's time text is parsed once.
+_PARSED = {"first_occurrence_date": "_t_first", "reported_date": "_t_reported"}
+
+
+def rule_flags(
+    raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame, keep_parsed: bool = False
+) -> DataFrame:
+    """The raw rows with one boolean column per rule (never NULL).
+
+    With ``keep_parsed`` the parsed first-occurrence and report times are
+    kept as extra columns for :func:`to_offense_rows`.
+    """
     df = _join_neighborhoods(_join_codes(raw, codes), neighborhoods)
+    parsed = df.select("*", *[parse_time_text(c).alias(a) for c, a in _PARSED.items()])
     flags: dict[str, Column] = {
-        "bad_first_occurrence": parse_time_text("first_occurrence_date").isNull(),
-        "bad_reported_date": parse_time_text("reported_date").isNull(),
+        "bad_first_occurrence": F.col("_t_first").isNull(),
+        "bad_reported_date": F.col("_t_reported").isNull(),
         "code_mismatch": F.col("_lk_code").isNull()
         | ~F.col("offense_type_id").eqNullSafe(F.col("_lk_type"))
         | ~F.col("offense_category_id").eqNullSafe(F.col("_lk_category")),
         "unknown_neighborhood": F.col("neighborhood_id").isNotNull() & F.col("_lk_nbhd").isNull(),
         "bad_location": bad_location("geo_lon", "geo_lat"),
     }
-    return df.select(*[F.col(c) for c in raw.columns], *[v.alias(k) for k, v in flags.items()])
+    extra = [F.col(a) for a in _PARSED.values()] if keep_parsed else []
+    return parsed.select(*[F.col(c) for c in raw.columns], *[v.alias(k) for k, v in flags.items()], *extra)
 
 
 def validation_counts(raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
@@ -114,14 +127,14 @@ def classify(raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame) -> Data
     An empty ``reasons`` array means the row is loadable.
     """
     versions = distinct_versions(raw)
-    flagged = rule_flags(versions, codes, neighborhoods)
+    flagged = rule_flags(versions, codes, neighborhoods, keep_parsed=True)
     reasons = F.array_compact(
         F.array(
             *[F.when(F.col(r), F.lit(r)) for r in RULES],
             F.when(F.col("versions") > 1, F.lit(CONFLICT)),
         )
     )
-    return flagged.select(*raw.columns, "copies", "versions", reasons.alias("reasons"))
+    return flagged.select(*raw.columns, "copies", "versions", reasons.alias("reasons"), *_PARSED.values())
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -130,10 +143,15 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 
 def to_offense_rows(df: DataFrame) -> DataFrame:
-    """Parse the three time columns and add ``occurred_year`` / ``occurred_month``."""
-    parsed = [
-        parse_time_text(c).alias(c) if c in S.TIME_COLUMNS else F.col(c) for c in S.RAW_COLUMNS
-    ]
+    """Parse the three time columns and add ``occurred_year`` / ``occurred_month``.
+
+    Times already parsed during validation are reused rather than parsed again.
+    """
+    def parsed_time(c: str) -> Column:
+        carried = _PARSED.get(c)
+        return F.col(carried) if carried in df.columns else parse_time_text(c)
+
+    parsed = [parsed_time(c).alias(c) if c in S.TIME_COLUMNS else F.col(c) for c in S.RAW_COLUMNS]
     out = df.select(*parsed)
     return out.select(
         "*",
