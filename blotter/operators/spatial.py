@@ -87,8 +87,12 @@ def assign_nearest_centroid(offenses: DataFrame, by: str = S.AREA, key: str = "o
     Centroids come from the offenses that have a key; their number is bounded
     by the key's lookup and checked before they are inlined.
     """
-    centers = _collect_centers(centroids(offenses, by), by)
-    targets = located(offenses).where(F.col(by).isNull())
+    ensure_checkpoint_dir(offenses.sparkSession)
+    # Both the centroids and the offenses to assign come from the located
+    # offenses; materialise that narrow set once instead of recomputing it.
+    points = located(offenses).select(key, by, S.LON, S.LAT).checkpoint()
+    centers = _collect_centers(centroids(points, by), by)
+    targets = points.where(F.col(by).isNull())
     if not centers:
         return targets.select(key, F.lit(None).cast("string").alias(by), F.lit(None).cast("double").alias("distance_deg"))
     best = _nearest(centers, F.col(S.LON), F.col(S.LAT))

@@ -149,24 +149,27 @@ def start_ingest(
     """Validate and load raw rows as they stream in.
 
     The state table holds every distinct raw row seen so far with its
-    classification (``reasons``); the offense table and the quarantine are
+    classification (``reasons``), partitioned by bucket; a micro-batch
+    reclassifies only the buckets it touches.  The offense table and the quarantine are
     its two halves (see :func:`ingested_offenses`, :func:`ingested_quarantine`).
     A conflicting version of an offense moves its earlier rows to the
     quarantine when its bucket is recomputed.
     """
     spark = stream.sparkSession
     ensure_checkpoint_dir(spark)
-    raw_schema = _with_bucket(spark.createDataFrame([], S.RAW_SCHEMA), buckets, ids_per_bucket).schema
+    empty = spark.createDataFrame([], S.RAW_SCHEMA)
+    state_schema = _with_bucket(V.classify(empty, codes, neighborhoods), buckets, ids_per_bucket).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = _with_bucket(batch.select(*S.RAW_COLUMNS), buckets, ids_per_bucket).dropDuplicates()
         touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
         if not touched:
             return
-        stored = _stored_buckets(spark, f"{state_path}/rows", raw_schema, touched)
-        rows = stored.unionByName(fresh).dropDuplicates().checkpoint()
-        _overwrite_buckets(rows, f"{state_path}/rows")
-        classified = V.classify(rows.drop("bucket"), codes, neighborhoods)
+        # The classified rows hold every distinct raw row seen so far, so the
+        # touched buckets are reclassified from them plus the new rows.
+        stored = _stored_buckets(spark, f"{state_path}/classified", state_schema, touched)
+        rows = stored.select(*S.RAW_COLUMNS).unionByName(fresh.select(*S.RAW_COLUMNS))
+        classified = V.classify(rows, codes, neighborhoods)
         _overwrite_buckets(_with_bucket(classified, buckets, ids_per_bucket).checkpoint(), f"{state_path}/classified")
 
     return _writer(stream, checkpoint, available_now).foreachBatch(merge).start()
