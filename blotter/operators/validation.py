@@ -18,12 +18,12 @@ Plan shape: both lookups are tiny and size-checked, so they join by
 broadcast (no shuffle of the extract).  Exact repeats are removed by an
 all-column aggregate that combines map-side first, so even a huge group of
 identical copies shrinks to one row before any shuffle; the per-offense
-version count then runs as a window over distinct rows only.
+version count is an aggregate over distinct rows joined back to them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import schema as S
@@ -109,16 +109,18 @@ def distinct_versions(raw: DataFrame) -> DataFrame:
 
     The all-column aggregate runs partially on the map side, so however many
     copies of one row exist they collapse before the shuffle; only distinct
-    rows reach the per-offense window.  NaN equals NaN and NULL equals NULL
-    when rows are compared.
+    rows are counted per offense.  NaN equals NaN and NULL equals NULL when
+    rows are compared.
     """
     cols = list(raw.columns)
-    by_offense = Window.partitionBy("offense_id")
-    return (
-        raw.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("versions", F.count(F.lit(1)).over(by_offense))
-    )
+    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    # Versions are counted with a map-side-combined aggregate and joined back
+    # rather than with a window, so an offense id with a huge number of
+    # versions is split across tasks by adaptive skew-join handling instead
+    # of landing in one window partition.  The null-safe key keeps every row.
+    versions = distinct.groupBy(F.col("offense_id").alias("_vid")).agg(F.count(F.lit(1)).alias("versions"))
+    joined = distinct.join(versions, distinct["offense_id"].eqNullSafe(versions["_vid"]), "inner")
+    return joined.select(*cols, "copies", "versions")
 
 
 def classify(raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
