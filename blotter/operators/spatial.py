@@ -52,6 +52,32 @@ def top_cells_per_year(offenses: DataFrame, n: int = 10, cell_size: str = "0.01"
     )
 
 
+def hotspot_persistence(top_cells: DataFrame) -> DataFrame:
+    """For each top cell of a year: its rank the year before and its run of top years.
+
+    ``top_cells`` is the output of :func:`top_cells_per_year`.  ``prev_rank``
+    is the cell's rank in the previous year's list (NULL if absent) and
+    ``streak_years`` counts consecutive years, up to this one, in which the
+    cell made the list.  Windows run per cell over at most one row per year.
+    """
+    by_cell = Window.partitionBy("cell_x", "cell_y").orderBy("occurred_year")
+    prev_year = F.lag("occurred_year").over(by_cell)
+    marked = top_cells.select(
+        "*",
+        F.when(prev_year == F.col("occurred_year") - 1, F.lag("rank").over(by_cell)).alias("prev_rank"),
+        (F.col("occurred_year") - F.row_number().over(by_cell)).alias("_island"),
+    )
+    run = Window.partitionBy("cell_x", "cell_y", "_island").orderBy("occurred_year")
+    return marked.select(
+        "occurred_year",
+        "cell_x",
+        "cell_y",
+        "rank",
+        F.col("prev_rank").cast("int").alias("prev_rank"),
+        F.row_number().over(run).cast("int").alias("streak_years"),
+    )
+
+
 def centroids(offenses: DataFrame, by: str = S.AREA) -> DataFrame:
     """Mean longitude and latitude of each key's located offenses."""
     return (

@@ -141,6 +141,11 @@ def hotspot_cells_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.top_cells_per_year(offense_table(spark, data_dir), 10, "0.01")
 
 
+def hotspot_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each year's densest cells have stayed among the ten densest."""
+    return G.hotspot_persistence(G.top_cells_per_year(offense_table(spark, data_dir), 10, "0.01"))
+
+
 def neighborhood_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean location of each neighborhood's located offenses."""
     return G.centroids(offense_table(spark, data_dir), S.AREA)
@@ -325,3 +330,13 @@ NEAR_REPEAT_COUNTS_SQL = (
     "LEFT JOIN p b ON a.incident_id <> b.incident_id AND abs(epoch(a.t) - epoch(b.t)) <= 172800 "
     "AND (a.geo_x - b.geo_x) ** 2 + (a.geo_y - b.geo_y) ** 2 <= 328.0 * 328.0 GROUP BY 1"
 )
+HOTSPOT_PERSISTENCE_SQL = (
+    WITH_OFFENSES + ", top AS (SELECT occurred_year, rank, cell_x, cell_y FROM (SELECT *, CAST(row_number() OVER "
+    "(PARTITION BY occurred_year ORDER BY offenses DESC, cell_x, cell_y) AS INTEGER) AS rank FROM (SELECT occurred_year, "
+    f"{_CELL.format(c='geo_lon')} AS cell_x, {_CELL.format(c='geo_lat')} AS cell_y, count(*) AS offenses FROM offenses "
+    "WHERE geo_lon IS NOT NULL AND geo_lat IS NOT NULL GROUP BY 1, 2, 3)) WHERE rank <= 10), "
+    "isl AS (SELECT *, occurred_year - row_number() OVER (PARTITION BY cell_x, cell_y ORDER BY occurred_year) AS island "
+    "FROM top) SELECT a.occurred_year, a.cell_x, a.cell_y, a.rank, b.rank AS prev_rank, "
+    "CAST(row_number() OVER (PARTITION BY a.cell_x, a.cell_y, a.island ORDER BY a.occurred_year) AS INTEGER) AS streak_years "
+    "FROM isl a LEFT JOIN top b ON b.cell_x = a.cell_x AND b.cell_y = a.cell_y AND b.occurred_year = a.occurred_year - 1"
+)
