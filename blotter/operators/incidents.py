@@ -91,6 +91,42 @@ def incident_rates(offenses: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     )
 
 
+def district_rates(offenses: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """Offenses and victims per district and year, per 1,000 residents.
+
+    Offenses are counted per (neighborhood, year) first, so the lookup join
+    sees one row per neighborhood and year.  A district's population is the
+    sum of its neighborhoods' known populations; rates are NULL without one.
+    """
+    per_nbhd = (
+        offenses.where(F.col(S.AREA).isNotNull())
+        .groupBy(S.AREA, "occurred_year")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(S.VICTIMS).cast("bigint").alias("_v"))
+    )
+    lk = small_side(neighborhoods.select("neighborhood_id", "district_id", "population"))
+    per_district = (
+        per_nbhd.join(lk.select("neighborhood_id", "district_id"), S.AREA, "inner")
+        .groupBy("district_id", "occurred_year")
+        .agg(F.sum("_n").cast("bigint").alias("offenses"), F.sum("_v").cast("bigint").alias("victims"))
+    )
+    population = small_side(
+        lk.groupBy("district_id").agg(F.sum("population").cast("bigint").alias("population"))
+    )
+
+    def per_1000(c: str):
+        return F.when(F.col("population") > 0, F.col(c) * F.lit(1000.0) / F.col("population"))
+
+    return per_district.join(population, "district_id", "left").select(
+        "district_id",
+        "occurred_year",
+        "offenses",
+        "victims",
+        "population",
+        per_1000("offenses").alias("offenses_per_1000"),
+        per_1000("victims").alias("victims_per_1000"),
+    )
+
+
 def incident_cube(cleaned: DataFrame, ts: str = S.TIME) -> DataFrame:
     """Rows and victims for all eight groupings of (category, neighborhood, year)."""
     return (

@@ -131,6 +131,11 @@ def neighborhood_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame
     return I.incident_rates(offense_table(spark, data_dir), tables.neighborhoods(spark, data_dir))
 
 
+def victimization_rates_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offenses and victims per 1,000 residents per police district and year."""
+    return I.district_rates(offense_table(spark, data_dir), tables.neighborhoods(spark, data_dir))
+
+
 def geo_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offenses and victims per 0.01-degree cell."""
     return G.grid_density(offense_table(spark, data_dir), "0.01")
@@ -340,3 +345,13 @@ HOTSPOT_PERSISTENCE_SQL = (
     "CAST(row_number() OVER (PARTITION BY a.cell_x, a.cell_y, a.island ORDER BY a.occurred_year) AS INTEGER) AS streak_years "
     "FROM isl a LEFT JOIN top b ON b.cell_x = a.cell_x AND b.cell_y = a.cell_y AND b.occurred_year = a.occurred_year - 1"
 )
+VICTIMIZATION_RATES_BY_DISTRICT_SQL = (
+    WITH_OFFENSES + ", pop AS (SELECT district_id, CAST(sum(population) AS BIGINT) AS population FROM neighborhoods "
+    "GROUP BY 1), d AS (SELECT n.district_id, o.occurred_year, count(*) AS offenses, "
+    "CAST(sum(o.victim_count) AS BIGINT) AS victims FROM offenses o JOIN neighborhoods n "
+    "ON o.neighborhood_id = n.neighborhood_id GROUP BY 1, 2) "
+    "SELECT d.district_id, d.occurred_year, d.offenses, d.victims, p.population, "
+    "CASE WHEN p.population > 0 THEN d.offenses * 1000.0 / p.population END AS offenses_per_1000, "
+    "CASE WHEN p.population > 0 THEN d.victims * 1000.0 / p.population END AS victims_per_1000 "
+    "FROM d LEFT JOIN pop p ON d.district_id = p.district_id"
+)
