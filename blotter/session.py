@@ -2,12 +2,14 @@
 
 Jobs that must materialise data (a written table, a stream checkpoint, a CSV
 round trip) write below the cluster's shared checkpoint folder, read from
-the session's ``spark.checkpoint.dir`` setting.  The library never sets it;
-a job fails clearly when it is missing.
+the session's ``spark.checkpoint.dir`` setting; on a cluster a job fails clearly when it is
+missing.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +20,14 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's).
+
+    A session on one machine that names none gets a temporary folder of its own.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="blotter-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: jobs that write intermediate "
