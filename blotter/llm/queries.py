@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import packing, token_files
+from blotter.llm import language, packing, token_files
 from blotter.session import new_scratch_path
 from blotter.sources.tables import read_table
 
@@ -36,3 +36,15 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def _remainder(id_col: str, divisor: int):
+    """A fixed share of the ids: crc32 of the id's text, modulo ``divisor``."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % divisor
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the documents; the rest are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language.identify_language(docs, docs.where(_remainder("doc_id", 5) != 0))
+    return found.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
