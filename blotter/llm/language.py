@@ -97,7 +97,8 @@ def learn_contexts(docs: DataFrame, lang_col: str, id_col: str, text_col: str, m
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("draw"))
     share = rows.groupBy("lang").agg(F.least(F.lit(1.0), max_texts / F.count(F.lit(1))).alias("share"))
-    drawn = rows.join(share, "lang").where(F.pmod("draw", F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    drawn = rows.join(F.broadcast(share), "lang")  # one row per language
+    drawn = drawn.where(F.pmod("draw", F.lit(1_000_003)) < F.col("share") * 1_000_003)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: Counter = Counter()

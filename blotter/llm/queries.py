@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import language, packing, token_files
+from blotter.llm import language, packing, pii, token_files, toxicity
 from blotter.session import new_scratch_path
 from blotter.sources.tables import read_table
 
@@ -48,3 +48,26 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     found = language.identify_language(docs, docs.where(_remainder("doc_id", 5) != 0))
     return found.select("doc_id", (_remainder("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled documents."""
+    labels = read_table(spark, data_dir, "labels").where(_remainder("doc_id", 3) != 1)
+    found = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return found.select(
+        "doc_id", (_remainder("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the basic kinds, their digest, and all spans."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    place = lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    basic = F.filter("spans", lambda span: span["kind"].isin(pii.BASIC_KINDS))
+    count = lambda kind: F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, pii.BASIC_KINDS),
+        F.sha2(F.array_join(F.transform(basic, place), ","), 256).alias("base_sha256"),
+        F.array_join(F.transform("spans", place), ",").alias("spans"),
+    )
