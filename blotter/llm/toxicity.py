@@ -47,6 +47,9 @@ _DRAWN_OUT = re.compile(r"(.)\1\1")
 _EDGES = re.compile(r"^[^\w@$|(+*!]*|[\W_]*$")
 _SYMBOLS = 32
 
+# Bytes whose character counts are taken at a time.
+CHUNK_BYTES = 1 << 19
+
 
 def _symbols() -> np.ndarray:
     """Number of each byte in the character model: letters 1 to 26, other alphabets 27, the rest 0."""
@@ -70,9 +73,9 @@ def character_model(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_SYMBOLS**3, np.int64)
         for batch in batches:
-            data = batch["text"].buffers()[2]
-            if data is not None and len(data) > 2:
-                codes = _SYMBOL_OF[np.frombuffer(data, np.uint8)]
+            data = np.frombuffer(batch["text"].buffers()[2] or b"", np.uint8)
+            for start in range(0, len(data) - 2, CHUNK_BYTES):
+                codes = _SYMBOL_OF[data[start : start + CHUNK_BYTES + 2]]
                 total += np.bincount(codes[:-2] * _SYMBOLS**2 + codes[1:-1] * _SYMBOLS + codes[2:], minlength=_SYMBOLS**3)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["code", "n"])
