@@ -69,7 +69,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(k, 200) for batch in batches for k in range(0, batch.num_rows, 200)):
             keys = pa.array(curve_keys(batch["text"]))
             yield pa.RecordBatch.from_arrays([keys, batch["doc_id"], batch["text"]], ["key", "doc_id", "text"])
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import language, packing, pii, token_files, toxicity
+from blotter.llm import language, near_texts, packing, pii, token_files, toxicity
 from blotter.session import new_scratch_path
 from blotter.sources.tables import read_table
 
@@ -71,3 +71,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(basic, place), ","), 256).alias("base_sha256"),
         F.array_join(F.transform("spans", place), ",").alias("spans"),
     )
+
+
+def join_near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 90 per cent or more."""
+    return near_texts.near_text_groups(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
