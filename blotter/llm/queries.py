@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import language, near_texts, packing, pii, token_files, toxicity
+from blotter.llm import language, near_texts, packing, pii, repeats, token_files, toxicity
 from blotter.session import new_scratch_path
 from blotter.sources.tables import read_table
 
@@ -76,3 +76,16 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 per cent or more."""
     return near_texts.near_text_groups(read_table(spark, data_dir, "documents"), shingle_words=3, percent=90)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strings of 400 bytes that occur more than once, removed from every document."""
+    found = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
