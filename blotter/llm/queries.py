@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import language, near_texts, packing, pii, repeats, token_files, toxicity
+from blotter.llm import (
+    decontamination,
+    language,
+    near_texts,
+    neighbours,
+    packing,
+    pii,
+    repeats,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from blotter.session import new_scratch_path
 from blotter.sources.tables import read_table
 
@@ -89,3 +100,19 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, edited or not."""
+    return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
