@@ -83,7 +83,7 @@ def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         part = (_mixed(shingles) % np.uint64(parts)).astype(np.int64)
         sums = np.zeros(parts, np.uint64)
         np.add.at(sums, part, _mixed(shingles * _ODD[1]))
-        salt = np.uint64(dealing + 2) * _ODD[2]
+        salt = np.array([dealing + 2], np.uint64) * _ODD[2]
         keys = _mixed(sums + (np.arange(parts).astype(np.uint64) + np.uint64(1)) * _ODD[0] + salt)
         filled = np.bincount(part, minlength=parts) > 0
         # Empty parts agree with any others; they need not count while they are no more than the spare ones.

@@ -81,15 +81,8 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def decode(words: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
     """The ``n`` ids that ``encode`` was given."""
-    selector = (words >> np.uint64(60)).astype(np.int64)
-    if (_escapes := selector == 0).any():
-        # A raw word may look like any selector: walk the escapes of each block in order.
-        raw, seen = np.zeros(len(words), bool), -1
-        for place in np.flatnonzero(words == 0):
-            if place > seen and not raw[place]:
-                raw[place + 1], seen = True, place + 1
-    else:
-        raw = _escapes
+    raw = np.concatenate([[False], words[:-1] == 0]) if len(words) else np.zeros(0, bool)  # words after an escape
+    selector = np.where(raw, 0, words >> np.uint64(60)).astype(np.int64)
     counts = np.where(raw, 0, COUNTS[selector])
     start = np.cumsum(counts) - counts
     ids = np.zeros(n, np.uint64)
