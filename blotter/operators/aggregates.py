@@ -104,7 +104,8 @@ def crosstab(
 
     Pass ``values`` to skip the distinct-value discovery job; without it the
     pivot's columns come from the data (bounded by ``spark.sql.pivotMaxValues``).
-    A NULL column key becomes a column named ``null``.  For very wide keys use
+    A NULL column key becomes a column named ``null``; names that differ only
+    in case are numbered (``b``, ``B_2``), so the table can be written.  For very wide keys use
     :func:`pair_counts` instead.
     """
     grouped = df.groupBy(rows)
@@ -115,7 +116,20 @@ def crosstab(
     names = out.columns
     tmp = out.toDF(*[f"_c{i}" for i in range(len(names))])
     filled = [F.col("_c0")] + [F.coalesce(F.col(f"_c{i}"), F.lit(0)) for i in range(1, len(names))]
-    return tmp.select(*filled).toDF(*names)
+    return tmp.select(*filled).toDF(*_distinct_names(names))
+
+
+def _distinct_names(names: Sequence[str]) -> list[str]:
+    """The names, numbered from the second on where they differ only in case, so that any sink takes them."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        free, number = name, 2
+        while free.lower() in taken or (free != name and free in names):
+            free, number = f"{name}_{number}", number + 1
+        taken.add(free.lower())
+        out.append(free)
+    return out
 
 
 def with_date_parts(df: DataFrame, ts: str = S.TIME) -> DataFrame:

@@ -196,7 +196,7 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` (smallest node id of its component) for every node with an edge.
 
     ``edges`` holds undirected ``(u, v)`` pairs in both directions.  Each
@@ -205,7 +205,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select("u", "v").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         # Large star: link each larger neighbor of u to the minimum of u's closed neighborhood.
         m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         large = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))

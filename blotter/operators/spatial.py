@@ -174,6 +174,8 @@ def kmeans_hotspots(
         centers = [(cid, means[cid][0], means[cid][1]) for cid, _, _ in centers]
         if shift <= tolerance:
             break
+    else:
+        raise RuntimeError(f"the centers did not settle within {max_rounds} rounds; allow more with max_rounds")
     rows = round_trip(centers)
     spark = offenses.sparkSession
     return spark.createDataFrame(

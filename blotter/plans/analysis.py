@@ -182,8 +182,10 @@ def near_repeat_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_addresses(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Approximate distinct addresses per raw neighborhood value (HLL sketch per group)."""
     raw = tables.offense_reports(spark, data_dir)
+    # The sketch skips empty text, so it takes a hash of the address; NULL stays out.
+    address = F.when(F.col("incident_address").isNotNull(), F.xxhash64("incident_address"))
     return raw.groupBy(S.AREA).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("incident_address", lg_k)).cast("bigint").alias("approx_addresses")
+        F.hll_sketch_estimate(F.hll_sketch_agg(address, lg_k)).cast("bigint").alias("approx_addresses")
     )
 
 

@@ -2,8 +2,8 @@
 
 Jobs that must materialise data (a written table, a stream checkpoint, a CSV
 round trip) write below the cluster's shared checkpoint folder, read from
-the session's ``spark.checkpoint.dir`` setting; on a cluster a job fails clearly when it is
-missing.
+the session's ``spark.checkpoint.dir`` setting; on a cluster a job fails clearly when it
+is missing.
 """
 
 from __future__ import annotations

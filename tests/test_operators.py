@@ -156,13 +156,13 @@ def test_victim_distribution(golden_clean):
     assert rows == [(1, 3), (0, 1), (2, 1), (5, 1)]
 
 
-def test_crosstab_fills_zero_and_keeps_case_variants(spark, golden_clean):
+def test_crosstab_fills_zero_and_numbers_case_variants(spark, golden_clean):
     piv = {r[0]: r.asDict() for r in A.crosstab(golden_clean).collect()}
     assert piv["arson"] == {"offense_category_id": "arson", "1": 0, "north": 0, "south": 1}
     assert piv["theft"]["north"] == 2 and piv["theft"]["1"] == 1
     df = spark.createDataFrame([("x", "A"), ("x", "a"), ("y", None)], "offense_category_id string, neighborhood_id string")
     out = A.crosstab(df)
-    assert out.columns == ["offense_category_id", "null", "A", "a"]
+    assert out.columns == ["offense_category_id", "null", "A", "a_2"]
     assert sorted(map(tuple, out.collect())) == [("x", 0, 1, 1), ("y", 1, 0, 0)]
 
 
