@@ -1,9 +1,9 @@
 """Finds training texts that hold copies, edited or not, of benchmark items.
 
-Runs of three words lead from a text to an item.  Of every few neighbouring
-runs of an item, only the one that is rarest in the corpus is a seed, so
-common phrases raise few false alarms, yet no unedited stretch of six words
-goes unseen.  Around the seeds, Smith-Waterman alignment scores how much of the
+Runs of three words lead from a text to an item.  Of every two neighbouring
+runs of an item, only the one that is rarer in the corpus is a seed, so common
+phrases raise few false alarms, yet no unedited stretch of four words goes
+unseen.  Around the seeds, Smith-Waterman alignment scores how much of the
 item the text holds.
 
 Items are taken in blocks of ``BLOCK_ITEMS``; each block is sent to all tasks
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 RUN = 3
 
 # Neighbouring runs of an item of which the rarest is a seed.
-SPREAD = 4
+SPREAD = 2
 
 BLOCK_ITEMS = 20_000
 
