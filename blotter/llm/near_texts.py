@@ -4,7 +4,10 @@
 2. Similar sets differ in few shingles.  Shingles are dealt into more parts
    than two linked sets can differ in, so such sets agree in a whole part.
    Classes with an equal part are gathered into clusters; a part holds about
-   ten shingles, so unrelated texts do not meet.
+   ten shingles, so unrelated texts do not meet.  Below a similarity of
+   ``PARTS_FROM`` parts would be too small for that.  There each set keeps the
+   rarest shingles among its smallest hashes, so many that linked sets keep one
+   in common, and classes that keep the same shingle are gathered.
 3. Every set is compared with its cluster's hub.  The sets that are not linked
    with the hub are compared with all of the cluster by signature trees, in
    blocks of bounded size; sets linked with the hub are connected already and
@@ -26,11 +29,14 @@ from pyspark.sql import functions as F
 
 from blotter.llm.signature_tree import SignatureTree, linked, possible_pairs
 from blotter.operators.near_repeats import connected_components
-from blotter.session import new_scratch_path
+from blotter.session import ensure_checkpoint_dir, new_scratch_path
 
 # Sets of a cluster that one task holds at a time.
 BLOCK_SETS = 1000
 
+# Least similarity in per cent at which whole parts are compared.
+PARTS_FROM = 90
+
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -91,6 +97,38 @@ def _part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
+def _overlap(size: int, percent: int) -> int:
+    """How many common shingles of two linked sets are looked at, if the smaller has ``size``."""
+    return min(_least_shared(size, percent), max(1, size // 10))
+
+
+def _least_shared(size: int, percent: int) -> int:
+    """Fewest shingles that a set of ``size`` shares with a linked set."""
+    return -(-size * percent // 100)
+
+
+def compared_part(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The smallest hashes of a set, and how many of them a linked set has among its own smallest ones.
+
+    The first k common shingles of linked sets are among the first
+    ``size - least shared + k`` of each; k follows the smaller of the two sets.
+    """
+    size = len(shingles)
+    length = size - _least_shared(size, percent) + _overlap(size, percent)
+    return shingles[:length], _overlap(_least_shared(size, percent), percent)
+
+
+def _rarest(parts: DataFrame) -> DataFrame:
+    """The keys ``doc_id, key`` of which linked sets have one in common; ``shared`` of the given ones are common to them."""
+    counts = parts.groupBy("key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    # One number orders keys by their sets and names them: 15 bits of the count, 48 of the key.
+    ranked = F.shiftleft(F.least("sets", F.lit(32767)), 48).bitwiseOR(F.shiftrightunsigned("key", 16))
+    common = parts.join(counts, "key").groupBy("doc_id", "shared").agg(F.array_sort(F.collect_list(ranked)).alias("keys"))
+    # One of the shared keys is left without the ``shared - 1`` commonest.
+    rarest = F.slice("keys", F.lit(1), F.size("keys") - F.col("shared") + 1)
+    return common.where("size(keys) >= shared").select("doc_id", F.explode(rarest).alias("key")).checkpoint()
+
+
 def near_text_groups(
     docs: DataFrame, shingle_words: int = 3, percent: int = 90, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -103,22 +141,27 @@ def near_text_groups(
     keep a null component.
     """
     spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, keys, shared = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text.as_py(), shingle_words, hashes)
                 sizes.append(len(shingles))
                 digests.append(xxhash.xxh3_128_digest(shingles.tobytes()))
-                keys.append(_part_keys(shingles, percent).view(np.int64) if len(shingles) else [])
-            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys"])
+                part, least = compared_part(shingles, percent)
+                if percent >= PARTS_FROM and len(shingles):
+                    part = _part_keys(shingles, percent)
+                keys.append(part.view(np.int64))
+                shared.append(least)
+            columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(shared, pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "digest", "keys", "shared"])
 
     path = new_scratch_path(spark, "near-texts")
-    schema = "doc_id long, n_shingles long, digest binary, keys array<long>"
+    schema = "doc_id long, n_shingles long, digest binary, keys array<long>, shared int"
     rows.mapInArrow(describe, schema).write.parquet(f"{path}/sets")
     sets = spark.read.schema(schema).parquet(f"{path}/sets")
 
@@ -129,7 +172,8 @@ def near_text_groups(
     copies = spark.read.parquet(f"{path}/copies")
     heads = copies.where("doc_id = first_id").select("doc_id").distinct()
 
-    parts = full.join(heads, "doc_id").select("doc_id", F.explode("keys").alias("key"))
+    parts = full.join(heads, "doc_id").select("doc_id", "shared", F.explode("keys").alias("key"))
+    parts = parts.drop("shared") if percent >= PARTS_FROM else _rarest(parts)
     shared = parts.groupBy("key").agg(F.min("doc_id").alias("v"), F.max("doc_id").alias("last")).where("v < last")
     meets = parts.join(shared, "key").where("doc_id > v").select(F.col("doc_id").alias("u"), "v").distinct()
     clusters = connected_components(_both_ways(meets)).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))

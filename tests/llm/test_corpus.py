@@ -106,22 +106,48 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.read_token_files(spark, path).count() == 0
 
 
-def test_near_texts_equal_brute_force(docs, empty):
+def near_groups(texts, size, percent):
+    """Set size and smallest linked id of each text, from all pairs."""
+
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
-
-    sets = [shingles(text) for text in TEXTS]
-    parent = list(range(len(sets)))
-    for _ in sets:
-        for i, j in itertools.combinations(range(len(sets)), 2):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
-                parent[i] = parent[j] = min(parent[i], parent[j])
+        return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+
+    sets = [shingles(text) for text in texts]
+    group = list(range(len(sets)))
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+            low, high = sorted((group[i], group[j]))
+            group = [low if x == high else x for x in group]
+    return {i: (len(own), group[i]) for i, own in enumerate(sets)}
+
+
+def test_near_texts_equal_brute_force(docs, empty):
     found = {row.doc_id: (row.n_shingles, row.component_id) for row in near_texts.near_text_groups(docs).collect()}
-    assert found == {i: (len(own), parent[i]) for i, own in enumerate(sets)}
+    assert found == near_groups(TEXTS, 3, 90)
     assert near_texts.near_text_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_near_texts_with_common_passages_equal_brute_force(spark, monkeypatch, size, percent):
+    monkeypatch.setattr(near_texts, "BLOCK_SETS", 4)
+    # Made-up texts: chains of edited, cut and lengthened copies that share passages with unrelated texts.
+    rng = np.random.default_rng(5)
+    passages = [[f"p{k}w{i}" for i in range(60)] for k in range(3)]
+    texts = []
+    for family in range(25):
+        words = [f"w{x}" for x in rng.integers(0, 3000, rng.integers(3, 150))] + passages[family % 3]
+        for _ in range(6):
+            texts.append(" ".join(words))
+            words = list(words)
+            for at in rng.integers(0, len(words), rng.integers(0, 5)):
+                words[at] = f"e{rng.integers(1000)}"
+            words = words[rng.integers(0, 6) :] + [f"n{x}" for x in rng.integers(0, 99, rng.integers(0, 6))]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in near_texts.near_text_groups(frame, size, percent).collect()}
+    assert found == near_groups(texts, size, percent)
+
+
 def test_repeats_equal_brute_force(docs, empty):
     data = [(text or "").encode() for text in TEXTS]
     length, counts = 50, {}
