@@ -128,14 +128,20 @@ def district_rates(offenses: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 
 
 def incident_cube(cleaned: DataFrame, ts: str = S.TIME) -> DataFrame:
-    """Rows and victims for all eight groupings of (category, neighborhood, year)."""
+    """Rows and victims for all eight groupings of (category, neighborhood, year).
+
+    Rows are counted per finest group first, so only those few groups are
+    copied for the eight groupings.
+    """
+    finest = cleaned.groupBy(S.CATEGORY, S.AREA, F.year(ts).alias("year")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(S.VICTIMS).alias("_v")
+    )
     return (
-        cleaned.select(S.CATEGORY, S.AREA, F.year(ts).alias("year"), S.VICTIMS)
-        .cube(S.CATEGORY, S.AREA, "year")
+        finest.cube(S.CATEGORY, S.AREA, "year")
         .agg(
             F.grouping_id().cast("int").alias("grouping_id"),
-            F.count(F.lit(1)).alias("offenses"),
-            F.sum(S.VICTIMS).cast("bigint").alias("victims"),
+            F.sum("_n").cast("bigint").alias("offenses"),
+            F.sum("_v").cast("bigint").alias("victims"),
         )
         .select(S.CATEGORY, S.AREA, "year", "grouping_id", "offenses", "victims")
     )

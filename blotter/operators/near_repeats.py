@@ -233,9 +233,7 @@ def near_repeat_chains(
 ) -> DataFrame:
     """``offense_id, chain_id, chain_size`` for offenses in chains of two or more."""
     labels = connected_components(sparse_links(offenses, radius, window_s, bucket_s))
-    size = F.count(F.lit(1)).over(Window.partitionBy("component"))
-    return labels.select(
-        F.col("node").alias("offense_id"),
-        F.col("component").alias("chain_id"),
-        size.cast("bigint").alias("chain_size"),
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("chain_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("offense_id"), F.col("component").alias("chain_id"), "chain_size"
     )
