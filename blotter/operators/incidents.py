@@ -96,7 +96,8 @@ def district_rates(offenses: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 
     Offenses are counted per (neighborhood, year) first, so the lookup join
     sees one row per neighborhood and year.  A district's population is the
-    sum of its neighborhoods' known populations; rates are NULL without one.
+    sum of its neighborhoods' known populations; rates are NULL without one and
+    cover only the offenses of the neighborhoods that it counts.
     """
     per_nbhd = (
         offenses.where(F.col(S.AREA).isNotNull())
@@ -104,10 +105,16 @@ def district_rates(offenses: DataFrame, neighborhoods: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(S.VICTIMS).cast("bigint").alias("_v"))
     )
     lk = small_side(neighborhoods.select("neighborhood_id", "district_id", "population"))
+    known = F.col("population").isNotNull()
     per_district = (
-        per_nbhd.join(lk.select("neighborhood_id", "district_id"), S.AREA, "inner")
+        per_nbhd.join(lk, S.AREA, "inner")
         .groupBy("district_id", "occurred_year")
-        .agg(F.sum("_n").cast("bigint").alias("offenses"), F.sum("_v").cast("bigint").alias("victims"))
+        .agg(
+            F.sum("_n").cast("bigint").alias("offenses"),
+            F.sum("_v").cast("bigint").alias("victims"),
+            F.sum(F.when(known, F.col("_n")).otherwise(0)).alias("_known_offenses"),
+            F.sum(F.when(known, F.col("_v")).otherwise(0)).alias("_known_victims"),
+        )
     )
     population = small_side(
         lk.groupBy("district_id").agg(F.sum("population").cast("bigint").alias("population"))
@@ -122,8 +129,8 @@ def district_rates(offenses: DataFrame, neighborhoods: DataFrame) -> DataFrame:
         "offenses",
         "victims",
         "population",
-        per_1000("offenses").alias("offenses_per_1000"),
-        per_1000("victims").alias("victims_per_1000"),
+        per_1000("_known_offenses").alias("offenses_per_1000"),
+        per_1000("_known_victims").alias("victims_per_1000"),
     )
 
 

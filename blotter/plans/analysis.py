@@ -350,10 +350,11 @@ HOTSPOT_PERSISTENCE_SQL = (
 VICTIMIZATION_RATES_BY_DISTRICT_SQL = (
     WITH_OFFENSES + ", pop AS (SELECT district_id, CAST(sum(population) AS BIGINT) AS population FROM neighborhoods "
     "GROUP BY 1), d AS (SELECT n.district_id, o.occurred_year, count(*) AS offenses, "
-    "CAST(sum(o.victim_count) AS BIGINT) AS victims FROM offenses o JOIN neighborhoods n "
-    "ON o.neighborhood_id = n.neighborhood_id GROUP BY 1, 2) "
+    "CAST(sum(o.victim_count) AS BIGINT) AS victims, count(n.population) AS known_offenses, "
+    "coalesce(sum(o.victim_count) FILTER (WHERE n.population IS NOT NULL), 0) AS known_victims "
+    "FROM offenses o JOIN neighborhoods n ON o.neighborhood_id = n.neighborhood_id GROUP BY 1, 2) "
     "SELECT d.district_id, d.occurred_year, d.offenses, d.victims, p.population, "
-    "CASE WHEN p.population > 0 THEN d.offenses * 1000.0 / p.population END AS offenses_per_1000, "
-    "CASE WHEN p.population > 0 THEN d.victims * 1000.0 / p.population END AS victims_per_1000 "
+    "CASE WHEN p.population > 0 THEN d.known_offenses * 1000.0 / p.population END AS offenses_per_1000, "
+    "CASE WHEN p.population > 0 THEN d.known_victims * 1000.0 / p.population END AS victims_per_1000 "
     "FROM d LEFT JOIN pop p ON d.district_id = p.district_id"
 )
