@@ -1,7 +1,7 @@
-"""Monthly count forecasts per key from a linear trend over recent history.
+"""Monthly count forecasts per key from a linear trend over its history.
 
-For each key (e.g. neighborhood) the last ``history`` calendar months up to
-the latest month in the data are taken, months without rows counting as 0.
+For each key (e.g. neighborhood) all calendar months from the first to the
+latest in the data are taken (or the last ``history`` ones), months without rows counting as 0.
 An ordinary least-squares line through (month index, count) is projected
 ``horizon`` months ahead and floored at zero.
 
@@ -20,7 +20,7 @@ from blotter.functions.periods import month_start, months_between_starts
 
 
 def monthly_trend_forecast(
-    df: DataFrame, by: str = S.AREA, horizon: int = 3, history: int = 24, ts: str = S.TIME
+    df: DataFrame, by: str = S.AREA, horizon: int = 3, history: int | None = None, ts: str = S.TIME
 ) -> DataFrame:
     """``<by>, date_month, forecast_offenses, trend_per_month, history_mean`` per future month."""
     monthly = (
@@ -28,7 +28,7 @@ def monthly_trend_forecast(
         .groupBy(by, month_start(ts).alias("date_month"))
         .agg(F.count(F.lit(1)).alias("offenses"))
     )
-    last = monthly.agg(F.max("date_month")).first()[0]
+    first, last = monthly.agg(F.min("date_month"), F.max("date_month")).first()
     if last is None:
         return monthly.select(
             by,
@@ -38,13 +38,16 @@ def monthly_trend_forecast(
             F.lit(None).cast("double").alias("history_mean"),
         ).limit(0)
     end = F.lit(last)
+    if history is None:
+        history = (last.year - first.year) * 12 + last.month - first.month + 1
     x = F.lit(history - 1) - months_between_starts(end, "date_month")
     window = monthly.where(x >= 0).select(by, x.alias("x"), F.col("offenses").cast("double").alias("y"))
     n = float(history)
     sx = history * (history - 1) / 2.0
     sxx = (history - 1) * history * (2 * history - 1) / 6.0
     fit = window.groupBy(by).agg(F.sum("y").alias("sy"), F.sum(F.col("x") * F.col("y")).alias("sxy"))
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
+    # A single month has no trend.
+    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx or 1.0)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
     return fit.select(by, slope.alias("slope"), intercept.alias("intercept"), (F.col("sy") / F.lit(n)).alias("mean"), steps).select(

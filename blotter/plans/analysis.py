@@ -83,8 +83,8 @@ def top_neighborhoods_per_category(spark: SparkSession, data_dir: str) -> DataFr
     return I.top_per_group(cleaned(spark, data_dir), S.CATEGORY, S.AREA, 5)
 
 
-def monthly_count_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, history: int = 24) -> DataFrame:
-    """Next months' offense rows per neighborhood from a linear trend over recent months."""
+def monthly_count_forecast(spark: SparkSession, data_dir: str, horizon: int = 3, history: int | None = None) -> DataFrame:
+    """Next months' offense rows per neighborhood from a linear trend over all months."""
     return FC.monthly_trend_forecast(cleaned(spark, data_dir), S.AREA, horizon, history)
 
 

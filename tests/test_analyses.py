@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import forecast as FC
 from blotter.operators import near_repeats as NR
 from blotter.operators import revisions as R
 from blotter.plans import analysis, dashboard, files, history, profile, quality
@@ -218,3 +219,16 @@ def test_forecast_shape(spark, data_dir):
     per_key = Counter(r.neighborhood_id for r in rows)
     assert set(per_key.values()) == {3}
     assert all(r.forecast_offenses >= 0 for r in rows)
+
+
+def test_forecast_covers_the_whole_history(spark):
+    # Made-up rows: "up" gains one offense a month over 30 months, "old" has rows in the first month only.
+    rows = [("up", f"{2020 + m // 12}-{m % 12 + 1:02d}-05") for m in range(30) for _ in range(m + 1)] + [("old", "2020-01-09")]
+    df = spark.createDataFrame(rows, "neighborhood_id string, t string").select(
+        "neighborhood_id", F.col("t").cast("timestamp_ntz").alias("first_occurrence_date")
+    )
+    got = {(r.neighborhood_id, str(r.date_month)): r.forecast_offenses for r in FC.monthly_trend_forecast(df).collect()}
+    assert len(got) == 6
+    assert [round(got["up", f"2022-{m:02d}-01"], 6) for m in (7, 8, 9)] == [31, 32, 33]
+    one_month = FC.monthly_trend_forecast(df.where("neighborhood_id = 'old'")).collect()
+    assert [r.forecast_offenses for r in one_month] == [1, 1, 1]
