@@ -186,7 +186,9 @@ def near_text_groups(
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).where("u != v").distinct()
+    """Each link in both directions, from one evaluation of ``links``."""
+    there, back = F.struct(F.col("u").alias("u"), F.col("v").alias("v")), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))
+    return links.where("u != v").select(F.inline(F.array(there, back))).distinct()
 
 
 def _links(rows: DataFrame, clusters: DataFrame, path: str, shingle_words: int, percent: int) -> DataFrame:
@@ -219,21 +221,28 @@ def _links(rows: DataFrame, clusters: DataFrame, path: str, shingle_words: int,
     open_clusters = compared.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.count_if(~F.col("near")).alias("rest")).where("rest > 0 AND size > 2")
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
     open_members = members.join(compared, ["cluster", "doc_id"]).join(open_clusters.select("cluster", blocks.alias("blocks")), "cluster")
-    settled = open_members.select("cluster", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), "doc_id", "near", "shingles", F.lit(False).alias("asks"))
-    asking = open_members.where(~F.col("near")).select(
-        "cluster", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "doc_id", "near", "shingles", F.lit(True).alias("asks")
-    )
+    # Every set lies in one block; those not linked with the hub also ask in all blocks.
+    own = F.array(F.struct(F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks")))
+    asked = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: F.struct(block.alias("block"), F.lit(True).alias("asks")))
+    places = F.when(F.col("near"), own).otherwise(F.concat(own, asked))
+    placed = open_members.select("cluster", "doc_id", "near", "shingles", F.explode(places).alias("place"))
+    placed = placed.select("cluster", "place.block", "doc_id", "near", "shingles", "place.asks")
 
     def search(table: pa.Table) -> pa.Table:
         return pa.table(dict(zip("uv", _search(table, percent))), pa.schema([("u", pa.int64()), ("v", pa.int64())]))
 
-    found = settled.unionByName(asking).groupBy("cluster", "block").applyInArrow(search, "u long, v long")
+    # Dealt by block as well, so that a large cluster's blocks go to different tasks.
+    found = placed.repartition("cluster", "block").groupBy("cluster", "block").applyInArrow(search, "u long, v long")
     hub_links = compared.where("near AND doc_id != cluster").select(F.col("doc_id").alias("u"), F.col("cluster").alias("v"))
     return hub_links.unionByName(found)
 
 
 def _search(table: pa.Table, percent: int) -> tuple[list[int], list[int]]:
-    """Links from the asking sets of a block to its other sets, without those that connect nothing new."""
+    """Links from the asking sets of a block to its other sets, without those that connect nothing new.
+
+    Which links are left out does not depend on the order of rows, so a task that runs again finds the same ones.
+    """
+    table = table.sort_by([("doc_id", "ascending"), ("asks", "ascending")])
     rows = table.select(["doc_id", "near", "asks"]).to_pylist()
     sets = [np.frombuffer(x.as_py(), np.uint64) for x in table["shingles"]]
     group = {row["doc_id"]: row["doc_id"] if not row["near"] else -1 for row in rows}  # -1: linked with the hub

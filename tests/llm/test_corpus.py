@@ -8,6 +8,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -148,6 +149,18 @@ def test_near_texts_with_common_passages_equal_brute_force(spark, monkeypatch, s
     assert found == near_groups(texts, size, percent)
 
 
+def test_links_of_a_block_do_not_depend_on_row_order():
+    rng = np.random.default_rng(3)
+    base = np.arange(100, dtype=np.uint64)
+    sets = [np.unique(np.append(np.delete(base, rng.integers(0, 100, 2)), rng.integers(200, 300, 2).astype(np.uint64))) for _ in range(30)]
+    rows = [{"doc_id": i, "near": False, "shingles": own.tobytes(), "asks": asks} for i, own in enumerate(sets) for asks in (False, True)]
+    found = set()
+    for _ in range(5):
+        rng.shuffle(rows)
+        found.add(str(near_texts._search(pa.Table.from_pylist(rows), 80)))
+    assert len(found) == 1
+
+
 def test_repeats_equal_brute_force(docs, empty):
     data = [(text or "").encode() for text in TEXTS]
     length, counts = 50, {}
