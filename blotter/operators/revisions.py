@@ -2,12 +2,13 @@
 
 The deciding revision of an offense is its latest by ``(changed_at,
 revision_id)``; arrival order never matters and repeated deliveries are
-identical, so they change nothing.  Merging is a single aggregation: the
-base offense rows and the revisions are unioned and, per ``offense_id``,
-the greatest ``(source, changed_at, revision_id)`` row wins (a revision
-always beats the base row).  That is one shuffle on ``offense_id`` with
-map-side partial aggregation, instead of a full outer join that would
-shuffle both sides and then still need the per-offense maximum.
+identical, so they change nothing.  The latest
+revision of each offense is found first, by an aggregate over the feed alone;
+the offense table then loses the offenses that those revisions replace (an
+anti join, which broadcasts a small feed) and gains their images.
+
+A stored table keeps, for each offense, the revision that decided it, deletes
+included, so that a feed may arrive in parts and in any order.
 
 History queries order each offense's distinct revisions with a window.
 Repeated deliveries are removed first by an aggregate that combines
@@ -17,8 +18,9 @@ map-side, so a burst of copies never reaches one task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter import schema as S
@@ -26,6 +28,9 @@ from blotter.functions.timestamps import parse_time_text
 
 _IMAGE = list(S.RAW_COLUMNS)
 
+# The list of a stored table's versions.
+_VERSIONS = "version long, folder string"
+
 
 def _image_with_parsed_times() -> list:
     return [parse_time_text(c).alias(c) if c in S.TIME_COLUMNS else F.col(c) for c in _IMAGE]
@@ -39,35 +44,81 @@ def up_to(revisions: DataFrame, as_of: dt.datetime | str | None) -> DataFrame:
     return revisions.where(F.col("changed_at") <= bound.cast("timestamp_ntz"))
 
 
+def latest_revisions(revisions: DataFrame) -> DataFrame:
+    """The deciding revision of each offense, deletes included, with parsed times."""
+    images = revisions.select("changed_at", "revision_id", "change_type", *_image_with_parsed_times())
+    latest = images.groupBy("offense_id").agg(
+        F.max_by(F.struct(*images.columns), F.struct("changed_at", "revision_id")).alias("latest")
+    )
+    return latest.select("latest.*")
+
+
+def current_offenses(state: DataFrame) -> DataFrame:
+    """Offenses that are not deleted: raw columns and ``last_revision_id``."""
+    present = state.where(F.coalesce(F.col("change_type"), F.lit("")) != "delete")
+    return present.select(*_IMAGE, F.col("revision_id").alias("last_revision_id"))
+
+
+def _unrevised(base: DataFrame) -> DataFrame:
+    """Offense rows that no revision has touched yet, as rows of a stored table."""
+    return base.select(
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit(None).cast("bigint").alias("revision_id"),
+        F.lit(None).cast("string").alias("change_type"),
+        *_IMAGE,
+    )
+
+
 def apply_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
     """Current state: each offense's latest insert/update image, deletes removed.
 
     ``base`` is the offense table (raw columns with parsed times; extra
     columns are ignored).  Output has the raw columns plus ``last_revision_id``
-    (NULL for offenses no revision touched).  Applying the same feed again, or
-    a feed with repeated deliveries, gives the same table.
+    (NULL for offenses no revision touched).  Repeated deliveries change nothing.
     """
-    base_rows = base.select(
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-        F.lit(None).cast("bigint").alias("revision_id"),
-        F.lit(None).cast("string").alias("change_type"),
-        *[F.col(c) for c in _IMAGE],
-    )
-    rev_rows = revisions.select(
-        F.lit(1).alias("_src"),
-        "changed_at",
-        "revision_id",
-        "change_type",
-        *_image_with_parsed_times(),
-    )
-    both = base_rows.unionByName(rev_rows)
-    payload = [c for c in both.columns if c != "offense_id"]
-    latest = both.groupBy("offense_id").agg(F.max(F.struct(*payload)).alias("w"))
-    return latest.where(F.coalesce(F.col("w.change_type"), F.lit("")) != "delete").select(
-        *[F.col("offense_id") if c == "offense_id" else F.col(f"w.{c}").alias(c) for c in _IMAGE],
-        F.col("w.revision_id").alias("last_revision_id"),
+    latest = latest_revisions(revisions)
+    kept = _unrevised(base).join(latest.select("offense_id"), "offense_id", "left_anti")
+    return current_offenses(kept.unionByName(latest))
+
+
+def _write_version(state: DataFrame, path: str, version: int) -> None:
+    """Write a whole version, then name it in the list of versions: readers never see half of one."""
+    spark, folder = state.sparkSession, f"{path}/rows/{uuid.uuid4().hex}"
+    state.write.parquet(folder)
+    spark.createDataFrame([(version, folder)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+
+
+def _newest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
+    newest = spark.read.schema(_VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("version")).first()
+    return newest["version"], spark.read.parquet(newest["folder"])
+
+
+def create_offense_table(base: DataFrame, path: str) -> None:
+    """Store the offense table ``base`` in the new folder ``path``, ready for merges."""
+    _write_version(_unrevised(base), path, 0)
+
+
+def merge_into_table(revisions: DataFrame, path: str) -> None:
+    """Apply revisions to the table stored in ``path``.
+
+    A revision older than the one that decided an offense changes nothing, so
+    parts of a feed may be merged in any order and more than once.  One merge
+    runs at a time.  Earlier versions stay on disk until their owner removes them.
+    """
+    version, stored = _newest_version(revisions.sparkSession, path)
+    latest = latest_revisions(revisions)
+    known = stored.where("changed_at IS NOT NULL").select(
+        "offense_id", F.struct("changed_at", "revision_id").alias("_known")
     )
+    newer = F.col("_known").isNull() | (F.struct("changed_at", "revision_id") > F.col("_known"))
+    winners = latest.join(known, "offense_id", "left").where(newer).drop("_known")
+    kept = stored.join(winners.select("offense_id"), "offense_id", "left_anti")
+    _write_version(kept.unionByName(winners), path, version + 1)
+
+
+def read_offense_table(spark: SparkSession, path: str) -> DataFrame:
+    """The offenses of the table stored in ``path``, with ``last_revision_id``."""
+    return current_offenses(_newest_version(spark, path)[1])
 
 
 def distinct_revisions(revisions: DataFrame) -> DataFrame:

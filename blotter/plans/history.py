@@ -9,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import revisions as R
 from blotter.plans.sql_fragments import OFFENSES_CTE, PARSED_REVISION_COLUMNS_SQL, RAW_COLUMNS_SQL
 from blotter.plans.quality import offense_table
+from blotter.session import new_scratch_path
 from blotter.sources import tables
 
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1)
 
 
 def merge_offense_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current offense table: the ingested table with the whole feed applied."""
-    return R.apply_revisions(offense_table(spark, data_dir), tables.offense_revisions(spark, data_dir))
+    """Store the ingested offense table, merge the whole feed into it and read it back."""
+    path = new_scratch_path(spark, "offenses")
+    R.create_offense_table(offense_table(spark, data_dir), path)
+    R.merge_into_table(tables.offense_revisions(spark, data_dir), path)
+    return R.read_offense_table(spark, path)
 
 
 def offenses_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:

@@ -4,7 +4,8 @@ The raw extract and the cleaned table travel as CSV with a header line.
 Reading either infers column types from the data or takes an explicit
 schema (preferred in production: inference costs a full extra pass).
 Writing keeps text byte-exact (no whitespace trimming), writes NULL as an
-empty field and NaN as ``NaN``, and fails rather than overwrite.
+empty field, empty text as ``""`` and NaN as ``NaN``, and fails rather than
+overwrite.  Text may hold line breaks, quotes and backslashes.
 """
 
 from __future__ import annotations
@@ -16,14 +17,18 @@ from pyspark.sql import types as T
 # Reader and writer options shared by both directions so a round trip is exact.
 _COMMON = {
     "header": "true",
-    "nullValue": "",
     "nanValue": "NaN",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "encoding": "UTF-8",
 }
 
+# What the parser puts in place of an empty field, to tell it from empty text in
+# quotes: a character that Unicode keeps free of any meaning.
+_EMPTY_FIELD = "\uffff"
+
 # Numeric types from narrowest to widest, for widening inferred columns.
 _NUMERIC_RANK = {T.ByteType: 1, T.ShortType: 2, T.IntegerType: 3, T.LongType: 4, T.FloatType: 5, T.DoubleType: 6}
 
@@ -55,15 +60,16 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
     widen_to: T.StructType | None = None,
 ) -> DataFrame:
     """Read CSV text with a header; infer types unless ``schema`` is given.
 
-    With inference, ``widen_to`` (a declared schema) widens numeric columns
+    ``multi_line=False`` lets Spark split large files, but only fits text without
+    line breaks.  With inference, ``widen_to`` (a declared schema) widens numeric columns
     whose inferred type is narrower than declared.
     """
-    reader = spark.read.options(**_COMMON).option("multiLine", str(multi_line).lower())
+    reader = spark.read.options(**_COMMON, nullValue=_EMPTY_FIELD, multiLine=multi_line)
     if schema is not None:
         return reader.schema(schema).csv(path)
     df = reader.option("inferSchema", "true").csv(path)
@@ -80,7 +86,7 @@ def write_csv(df: DataFrame, path: str, files: int = 1, mode: str = "error") ->
     (
         df.repartition(files)
         .write.mode(mode)
-        .options(**_COMMON)
+        .options(**_COMMON, nullValue="")
         .option("quoteAll", "false")
         .option("escapeQuotes", "true")
         .csv(path)

@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -114,13 +115,19 @@ def _with_bucket(df: DataFrame, buckets: int, ids_per_bucket: int | None = None)
     return df.withColumn("bucket", bucket.cast("bigint"))
 
 
-def _stored_buckets(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame:
-    reader = spark.read.schema(schema)
+def _read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The stored rows, or None before the first write; any other failure ends the batch, which then runs again."""
     try:
-        stored = reader.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return stored.where(F.col("bucket").isin(touched))
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _stored_buckets(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame:
+    stored = _read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored.where(F.col("bucket").isin(touched))
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
@@ -306,11 +313,8 @@ def start_late_report_drops(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("*", parse_time_text("reported_date").alias("report_time"))
-        try:
-            marks = spark.read.parquet(f"{output_path}/max_time").where(F.col("batch") < batch_id)
-            seen = marks.agg(F.max("max_time")).first()[0]
-        except Exception:
-            seen = None
+        marks = _read_if_exists(spark, f"{output_path}/max_time", "max_time timestamp_ntz, batch long")
+        seen = marks.where(F.col("batch") < batch_id).agg(F.max("max_time")).first()[0] if marks is not None else None
         late = F.lit(False)
         if seen is not None:
             watermark = seen - dt.timedelta(seconds=bound_s)

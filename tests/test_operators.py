@@ -246,3 +246,30 @@ def test_csv_inference_widens_to_declared_types(spark, tmp_path):
     widened = read_csv(spark, path, widen_to=df.schema)
     assert widened.dtypes == df.dtypes
     assert sorted(map(tuple, widened.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_csv_round_trip_keeps_any_text(spark, tmp_path):
+    from blotter.sources.csv import read_csv, write_csv
+
+    texts = ["a\nb", "a\r\nb", "\r", 'say "x"', "back\\slash", 'end\\', '\\"', "", None, " spaced ", "a,b", "é", '"', "\n"]
+    rows = spark.createDataFrame([(i, text, text) for i, text in enumerate(texts)], "id int, text string, again string")
+    path = write_csv(rows, str(tmp_path / "out"))
+    assert sorted(read_csv(spark, path, rows.schema).collect()) == sorted(rows.collect())
+    assert read_csv(spark, path).count() == len(texts)
+
+
+def test_merge_gives_the_same_table_in_any_order(spark, small_dir, tmp_path):
+    from blotter.operators import revisions as R
+    from blotter.plans.quality import offense_table
+    from blotter.sources import tables
+
+    base, feed = offense_table(spark, small_dir).cache(), tables.offense_revisions(spark, small_dir)
+    middle = feed.selectExpr("percentile_approx(revision_id, 0.5)").first()[0]
+    newer, older = feed.where(f"revision_id > {middle}"), feed.where(f"revision_id <= {middle}")
+    path = str(tmp_path / "offenses")
+    R.create_offense_table(base, path)
+    for part in (newer, older, newer):
+        R.merge_into_table(part, path)
+    found, expected = R.read_offense_table(spark, path), R.apply_revisions(base, feed)
+    assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
+    assert found.where("last_revision_id IS NOT NULL").count() > 0
