@@ -100,17 +100,19 @@ def lazy_means(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     return fills
 
 
-def impute_mean(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def impute_mean(df: DataFrame, columns: Sequence[str] | None = None, rows: Column | None = None) -> DataFrame:
     """Fill NULL/NaN in numeric columns with the column mean (like ``pyspark.ml`` Imputer).
 
     ``columns`` defaults to every int, float and double column; integer means
     are truncated toward zero and each column keeps its type.  The means are
     scalar subqueries of the same plan (see :func:`lazy_means`), so the fill
-    stays lazy.  Imputing the output again changes nothing.
+    stays lazy.  Imputing the output again changes nothing.  With ``rows`` only
+    the rows that meet it are returned; the means are those of all rows.
     """
     cols = list(columns) if columns is not None else select_numeric_columns(df)
     fills = lazy_means(df, cols)
-    return df.select(
+    kept = df if rows is None else df.where(rows)
+    return kept.select(
         *[
             F.when(_valid(df, n), F.col(n)).otherwise(fills[n]).alias(n) if n in fills else F.col(n)
             for n in df.columns
@@ -140,15 +142,16 @@ def parse_timestamps(df: DataFrame, columns: Sequence[str] = tuple(S.TIME_COLUMN
     return df.select(*out)
 
 
-def clean_incidents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_incidents(raw: DataFrame, keep: Sequence[str] = (), rows: Column | None = None) -> DataFrame:
     """The cleaning transformation: drop, impute, fill neighborhood, parse times.
 
     Output has the twelve cleaned columns (plus any ``keep`` columns, e.g. a
-    key kept for sampling) and one row per input row.
+    key kept for sampling) and one row per input row, or per input row that meets
+    ``rows``, a condition on the raw columns.
     """
     dropped = [c for c in S.CLEAN_DROPPED if c not in keep]
     df = drop_columns(raw, dropped)
-    df = impute_mean(df, [c for c in select_numeric_columns(df) if c not in keep])
+    df = impute_mean(df, [c for c in select_numeric_columns(df) if c not in keep], rows)
     if S.AREA in df.columns:
         df = fill_constant(df, S.AREA, S.NEIGHBORHOOD_FILL)
     df = parse_timestamps(df, [c for c in ("first_occurrence_date", "reported_date") if c in df.columns])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter import schema as S
@@ -50,6 +50,20 @@ def filter_incidents(
     return df.where(cond)
 
 
+def raw_filter(neighborhood: str | None = None, min_victims: int | None = None) -> Column:
+    """Raw rows that can pass these filters once missing values are filled.
+
+    A filter on a filled column does not reach the Parquet scan; this one does.
+    """
+    cond = F.lit(True)
+    if _on(neighborhood):
+        same = F.col(S.AREA) == F.lit(neighborhood)
+        cond = cond & (same | F.col(S.AREA).isNull() if neighborhood == S.NEIGHBORHOOD_FILL else same)
+    if min_victims is not None and min_victims != -1:
+        cond = cond & ((F.col(S.VICTIMS) >= F.lit(int(min_victims))) | F.col(S.VICTIMS).isNull())
+    return cond
+
+
 def sample_fraction(
     df: DataFrame, fraction: float, seed: int = 42, key: str | list[str] | None = None
 ) -> DataFrame:

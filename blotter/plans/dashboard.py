@@ -158,7 +158,9 @@ def filter_incidents(
     min_victims: int | None = 0,
 ) -> DataFrame:
     """The map's three filters without sampling, five columns."""
-    df = Sel.filter_incidents(cleaned(spark, data_dir), neighborhood, category, min_victims)
+    raw = tables.offense_reports(spark, data_dir)
+    df = C.clean_incidents(raw, rows=Sel.raw_filter(neighborhood, min_victims))
+    df = Sel.filter_incidents(df, neighborhood, category, min_victims)
     return df.select(*Sel.MAP_COLUMNS)
 
 

@@ -273,3 +273,18 @@ def test_merge_gives_the_same_table_in_any_order(spark, small_dir, tmp_path):
     found, expected = R.read_offense_table(spark, path), R.apply_revisions(base, feed)
     assert found.count() == expected.count() and found.exceptAll(expected).count() == 0
     assert found.where("last_revision_id IS NOT NULL").count() > 0
+
+
+def test_map_filters_reach_the_scan_and_keep_filled_rows(spark, odd_dir):
+    from blotter.plans import dashboard
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    assert "EqualTo(neighborhood_id,union-yards)" in plan(dashboard.filter_neighborhood(spark, odd_dir))
+    assert "Or(GreaterThanOrEqual(victim_count,2),IsNull(victim_count))" in plan(dashboard.filter_min_victims(spark, odd_dir))
+    for area, victims in ((S.NEIGHBORHOOD_FILL, None), (None, 1), (S.NEIGHBORHOOD_FILL, 1)):
+        found = dashboard.filter_incidents(spark, odd_dir, area, None, victims)
+        expected = Sel.filter_incidents(dashboard.cleaned(spark, odd_dir), area, None, victims).select(*Sel.MAP_COLUMNS)
+        assert found.count() == expected.count() > 0
+        assert found.exceptAll(expected).count() == 0
