@@ -75,7 +75,12 @@ def test_pivot_margins_match_breakdowns(spark, small_dir):
     assert {r[0]: sum(r[1:]) for r in rows} == by_cat
     by_nbhd = {r[0]: r[1] for r in dashboard.incidents_by_neighborhood(spark, small_dir).collect()}
     col_sums = {names[i]: sum(r[i] for r in rows) for i in range(1, len(names))}
-    assert col_sums == {("null" if k is None else k): v for k, v in by_nbhd.items()}
+    # Of keys that differ only in case, those after the first carry a number.
+    expected, seen = {}, Counter()
+    for key, count in sorted((("null" if k is None else k), v) for k, v in by_nbhd.items()):
+        seen[key.lower()] += 1
+        expected[key if seen[key.lower()] == 1 else f"{key}_{seen[key.lower()]}"] = count
+    assert col_sums == expected
 
 
 def test_timestamp_columns_pass_through(spark):
