@@ -1,11 +1,12 @@
 """Approximate nearest neighbours with balanced posting lists.
 
 Cluster centres come from halving a sample again and again, so that lists are
-of equal size.  A vector near a boundary is written to several lists.  Centres
-are searched through a graph of their neighbours, held in memory; a query
-reads the lists whose centre is not much farther than the nearest one.  Lists
-grown too long, such as those of a very common vector, are cut into blocks
-that are searched apart.
+of equal size.  A vector near a boundary is written to several lists, found
+through a graph of the centres' neighbours, held in memory.  A query reads the
+lists of the nearest centres.  How many it takes to find most neighbours
+depends on the number of lists and on the vectors, so it is fitted on the
+sample.  Lists grown too long, such as those of a very common vector, are cut
+into blocks that are searched apart.
 """
 
 from __future__ import annotations
@@ -23,10 +24,15 @@ SAMPLE_VECTORS = 20_000
 # Vectors per list to aim for, lists at most, and vectors of a list searched together.
 LIST_VECTORS, MOST_LISTS, BLOCK_VECTORS = 250, 8192, 2000
 
-# Lists a vector is written to, and a query reads: how many at most, and how much farther than the nearest.
+# Lists a vector is written to: how many at most, and how much farther than the nearest.
 WRITTEN, WRITTEN_RATIO = 4, 1.15
+
+# The same for the lists a query reads, where the sample does not call for more.
 READ, READ_RATIO = 48, 1.6
 
+# Share of the sample's neighbours that each of the two limits must leave within reach, and vectors that it is fitted with.
+WITHIN_REACH, FITTED_VECTORS = 0.975, 500
+
 # Neighbours of a centre in the graph.
 DEGREE = 16
 
@@ -74,6 +80,21 @@ class CentreGraph:
                 return beam, far
             beam, far = wider, farther
 
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """Distance of each vector to every centre."""
+        return np.sqrt(np.maximum((vectors**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1) - 2 * vectors @ self.centres.T, 0))
+
+    def nearest(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``search``, but compares all centres and so misses none, however many are asked for."""
+        far = self.distances(vectors)
+        order = np.argsort(far, axis=1, kind="stable")[:, :width]
+        return order, np.take_along_axis(far, order, axis=1)
+
+    def written(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Near centres of each vector, and which of them it is written to."""
+        near, far = self.search(vectors, READ)
+        return near[:, :WRITTEN], far[:, :WRITTEN] <= WRITTEN_RATIO * far[:, :1] + 1e-12
+
     def _best(self, vectors: np.ndarray, places: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         places = np.sort(places, axis=1)
         far = np.sqrt(np.maximum((vectors**2).sum(axis=1)[:, None] + (self.centres**2).sum(axis=1)[places] - 2 * np.take_along_axis(vectors @ self.centres.T, places, axis=1), 0))
@@ -82,6 +103,29 @@ class CentreGraph:
         return np.take_along_axis(places, order, axis=1), np.take_along_axis(far, order, axis=1)
 
 
+def fitted_reach(graph: CentreGraph, sample: np.ndarray, k: int) -> tuple[int, float]:
+    """How many lists a query reads at most, and how much farther than the nearest.
+
+    Neighbours within the sample are farther apart than those among all
+    vectors, so the limits are rather too wide than too narrow.
+    """
+    k = min(k, len(sample) - 1)
+    if k < 1:
+        return READ, READ_RATIO
+    near, kept = map(np.concatenate, zip(*(graph.written(sample[i : i + 500]) for i in range(0, len(sample), 500))))
+    places, ratios = [], []
+    for i in np.unique(np.linspace(0, len(sample) - 1, FITTED_VECTORS).astype(np.int64)):
+        apart = ((sample - sample[i]) ** 2).sum(axis=1)
+        apart[i] = np.inf
+        closest = np.argpartition(apart, k - 1)[:k]
+        far = graph.distances(sample[i : i + 1])[0]
+        first = np.where(kept[closest], far[near[closest]], np.inf).min(axis=1)  # the nearest list that holds each neighbour
+        places.append(np.searchsorted(np.sort(far), first, side="right"))
+        ratios.append(first / far.min() if far.min() > 0 else np.ones(k))
+    reach = [np.quantile(np.concatenate(x), WITHIN_REACH, method="higher") for x in (places, ratios)]
+    return max(READ, int(reach[0])), max(READ_RATIO, float(reach[1]))
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64)
 
@@ -108,23 +152,31 @@ def nearest_vectors(
 
     sample = np.array([row[0] for row in base.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).select("vector").collect()])
     lists = min(MOST_LISTS, -(-lengths["count"] // LIST_VECTORS))
-    centres = spark.sparkContext.broadcast(CentreGraph(balanced_centres(np.unique(sample, axis=0), lists)))
+    sample = np.unique(sample, axis=0)
+    graph = CentreGraph(balanced_centres(sample, lists))
+    read, read_ratio = fitted_reach(graph, np.random.default_rng(0).permutation(sample), k)
+    centres = spark.sparkContext.broadcast(graph)
+
+    def written(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return centres.value.written(vectors)
+
+    def asked_for(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near, far = centres.value.nearest(vectors, read)
+        return near, far <= read_ratio * far[:, :1] + 1e-12
 
-    def listed(most: int, ratio: float):
+    def listed(choose):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in (batch.slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500)):
-                near, far = centres.value.search(_matrix(batch["vector"]), READ)
-                keep = (far <= ratio * far[:, :1] + 1e-12) & (np.arange(far.shape[1]) < most)
-                chosen = [row[own].tolist() for row, own in zip(near, keep)]
+                chosen = [row[own].tolist() for row, own in zip(*choose(_matrix(batch["vector"])))]
                 yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["vector"], pa.array(chosen, pa.list_(pa.int64()))], ["vec_id", "vector", "lists"])
 
         return run
 
     kept = "vec_id long, vector array<double>, lists array<long>"
-    posted = base.mapInArrow(listed(WRITTEN, WRITTEN_RATIO), kept).select(F.explode("lists").alias("list"), "vec_id", "vector")
+    posted = base.mapInArrow(listed(written), kept).select(F.explode("lists").alias("list"), "vec_id", "vector")
     sizes = F.broadcast(posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).cast("int").alias("blocks")))  # at most MOST_LISTS rows
     posted = posted.join(sizes, "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    asking = asked.mapInArrow(listed(READ, READ_RATIO), kept).select(F.explode("lists").alias("list"), "vec_id", "vector")
+    asking = asked.mapInArrow(listed(asked_for), kept).select(F.explode("lists").alias("list"), "vec_id", "vector")
     asking = asking.join(sizes.withColumnRenamed("blocks", "cuts"), "list")
     asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
 

@@ -266,3 +266,15 @@ def test_nearest_vectors_recall_and_ties(spark):
     assert len(found) == 15 and hits >= 0.9 * 150
     assert found[100] == [*range(101, 111)]
     assert neighbours.nearest_vectors(vectors.where("vec_id < 0"), vectors).count() == 0
+
+
+def test_nearest_vectors_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_VECTORS", 20)  # 1024 lists
+    points = np.random.default_rng(5).standard_normal((12_000, 32))
+    table = pa.table({"vec_id": np.arange(len(points)), "embedding": pa.array(points.tolist(), pa.list_(pa.float64()))})
+    vectors = spark.createDataFrame(table)
+    found: dict = {}
+    for row in neighbours.nearest_vectors(vectors, vectors.where("vec_id % 200 = 0")).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    hits = sum(len(own & {*np.argsort(((points - points[query]) ** 2).sum(axis=1))[1:11].tolist()}) for query, own in found.items())
+    assert len(found) == 60 and hits >= 0.9 * 600
