@@ -81,7 +81,8 @@ def _search(words: list[bytes], seeds: dict, items: dict[int, list[bytes]]) -> I
             for item_id, at in seeds[run]:
                 places[item_id].add(place - at)
     for item_id, offsets in places.items():
-        item, best, done = items[item_id], (0.0, 0, 0), -1
+        item, best = items[item_id], (0.0, 0, 0)
+        done = -len(item) - 1  # below any offset: a text that opens within the item has negative ones
         numbers = {word: i for i, word in enumerate(dict.fromkeys(item))}
         coded = np.array([numbers[word] for word in item])
         slack = len(item) // 2

@@ -233,6 +233,14 @@ def test_leaks_whole_and_edited(spark, empty):
     assert decontamination.find_leaks(docs, items.where("item_id < 0")).count() == 0
 
 
+def test_leaks_of_items_without_their_first_words(spark):
+    item = "seven small boats crossed the cold grey lake before the second bell rang at noon"
+    docs = spark.createDataFrame([(k, item.split(" ", k)[k] + " and more") for k in range(1, 5)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {row.doc_id: (row.score, row.start, row.end) for row in decontamination.find_leaks(docs, items).collect()}
+    assert found == {k: ((15 - k) / 15, 0, 15 - k) for k in range(1, 5)}
+
+
 def test_token_counts_equal_plain_dynamic_programming(docs):
     scores = token_counts.piece_scores(PIECES)
 
