@@ -60,28 +60,33 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * len(item)), best[1], best[2]
 
 
-def _seeds(items: dict[int, list[bytes]], counts: dict[tuple, int]) -> dict[tuple, list[tuple[int, int]]]:
+# An item's id, and which of the texts under that id it is.
+Key = tuple[int, int]
+
+
+def _seeds(items: dict[Key, list[bytes]], counts: dict[tuple, int]) -> dict[tuple, list[tuple[Key, int]]]:
     """Items and places of each seed."""
     found: dict[tuple, set] = defaultdict(set)
-    for item_id, words in items.items():
+    for key, words in items.items():
         runs = [*zip(*(words[k:] for k in range(RUN)))]
         for start in range(max(1, len(runs) - SPREAD + 1)):
             near = range(start, min(start + SPREAD, len(runs)))
             if near:
                 rarest = min(near, key=lambda place: (counts.get(runs[place], 0), runs[place]))
-                found[runs[rarest]].add((item_id, rarest))
+                found[runs[rarest]].add((key, rarest))
     return {run: sorted(places) for run, places in found.items()}
 
 
-def _search(words: list[bytes], seeds: dict, items: dict[int, list[bytes]]) -> Iterator[tuple[int, float, int, int]]:
-    """The best alignment of every item that a seed of the text leads to."""
-    places: dict[int, set[int]] = defaultdict(set)
+def _search(words: list[bytes], seeds: dict, items: dict[Key, list[bytes]]) -> Iterator[tuple[int, float, int, int]]:
+    """The best alignment under every item id that a seed of the text leads to."""
+    places: dict[Key, set[int]] = defaultdict(set)
+    found: dict[int, tuple[float, int, int]] = {}
     for place, run in enumerate(zip(*(words[k:] for k in range(RUN)))):
         if run in seeds:
-            for item_id, at in seeds[run]:
-                places[item_id].add(place - at)
-    for item_id, offsets in places.items():
-        item, best = items[item_id], (0.0, 0, 0)
+            for key, at in seeds[run]:
+                places[key].add(place - at)
+    for key, offsets in places.items():
+        item, best = items[key], found.get(key[0], (0.0, 0, 0))
         done = -len(item) - 1  # below any offset: a text that opens within the item has negative ones
         numbers = {word: i for i, word in enumerate(dict.fromkeys(item))}
         coded = np.array([numbers[word] for word in item])
@@ -94,6 +99,8 @@ def _search(words: list[bytes], seeds: dict, items: dict[int, list[bytes]]) -> I
             done = offset + slack
             score, a, b = align(coded, np.array([numbers.get(word, -1) for word in stretch]))
             best = max(best, (score, start + a, start + b))
+        found[key[0]] = best
+    for item_id, best in found.items():
         yield item_id, *best
 
 
@@ -109,16 +116,19 @@ def find_leaks(
     """``doc_id, item_id, score, start, end`` for every text that holds a copy of an item.
 
     ``start`` and ``end`` count the text's words.  Items of fewer than three
-    words, and null texts or items, match nothing.  Items that share an id are
-    joined into one; a text with a null id is reported with a null id.
+    words, and null texts or items, match nothing.  Of different items that
+    share an id, the one that the text holds best counts; repeated rows change
+    nothing.  A text with a null id is reported with a null id.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     usable = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).dropna()
     blocks, block = [], {}
-    for item_id, text in usable.toLocalIterator():
-        block.setdefault(item_id, []).extend(words_of(text))
-        if len(block) == BLOCK_ITEMS:
+    # All texts of an id go to one block, so that a document is reported once for it.
+    for item_id, texts in usable.groupBy("item_id").agg(F.sort_array(F.collect_set("text"))).toLocalIterator():
+        for number, words in enumerate(dict.fromkeys(tuple(words_of(text)) for text in texts)):
+            block[item_id, number] = list(words)
+        if len(block) >= BLOCK_ITEMS:
             blocks.append(_leaks(rows, block, least_score))
             block = {}
     if block or not blocks:
@@ -126,7 +136,7 @@ def find_leaks(
     return reduce(DataFrame.unionByName, blocks)
 
 
-def _leaks(rows: DataFrame, items: dict[int, list[bytes]], least_score: float) -> DataFrame:
+def _leaks(rows: DataFrame, items: dict[Key, list[bytes]], least_score: float) -> DataFrame:
     context = rows.sparkSession.sparkContext
     runs = [*{run for words in items.values() for run in zip(*(words[k:] for k in range(RUN)))}]
     numbers = context.broadcast({run: i for i, run in enumerate(runs)})

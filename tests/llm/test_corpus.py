@@ -241,6 +241,14 @@ def test_leaks_of_items_without_their_first_words(spark):
     assert found == {k: ((15 - k) / 15, 0, 15 - k) for k in range(1, 5)}
 
 
+def test_leaks_of_repeated_items_and_shared_ids(spark):
+    first, second = "seven small boats crossed the cold grey lake", "nobody had wound the old kitchen clock since spring"
+    docs = spark.createDataFrame([(0, first), (1, second), (2, f"{second} and {first}")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, first)] * 3 + [(1, second), (2, second), (2, second)], "item_id long, text string")
+    found = sorted((row.doc_id, row.item_id, row.score) for row in decontamination.find_leaks(docs, items).collect())
+    assert found == [(0, 1, 1.0), (1, 1, 1.0), (1, 2, 1.0), (2, 1, 1.0), (2, 2, 1.0)]
+
+
 def test_token_counts_equal_plain_dynamic_programming(docs):
     scores = token_counts.piece_scores(PIECES)
 
