@@ -9,8 +9,8 @@
    rarest shingles among its smallest hashes, so many that linked sets keep one
    in common, and classes that keep the same shingle are gathered.
 3. Every set is compared with its cluster's hub.  The sets that are not linked
-   with the hub are compared with all of the cluster by signature trees, in
-   blocks of bounded size; sets linked with the hub are connected already and
+   with the hub are compared with all of the cluster by signature trees, two
+   blocks of bounded size at a time; sets linked with the hub are connected already and
    need no comparison with each other.
 4. The links' connected components are the groups of near texts.
 
@@ -31,7 +31,7 @@ from blotter.llm.signature_tree import SignatureTree, linked, possible_pairs
 from blotter.operators.near_repeats import connected_components
 from blotter.session import ensure_checkpoint_dir, new_scratch_path
 
-# Sets of a cluster that one task holds at a time.
+# Sets of a block; a task holds two blocks at a time.
 BLOCK_SETS = 1000
 
 # Least similarity in per cent at which whole parts are compared.
@@ -219,24 +219,41 @@ def _links(rows: DataFrame, clusters: DataFrame, path: str, shingle_words: int,
     compared = spark.read.parquet(f"{path}/compared")
 
     open_clusters = compared.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), F.count_if(~F.col("near")).alias("rest")).where("rest > 0 AND size > 2")
-    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
-    open_members = members.join(compared, ["cluster", "doc_id"]).join(open_clusters.select("cluster", blocks.alias("blocks")), "cluster")
-    # Every set lies in one block; those not linked with the hub also ask in all blocks.
-    own = F.array(F.struct(F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), F.lit(False).alias("asks")))
-    asked = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: F.struct(block.alias("block"), F.lit(True).alias("asks")))
-    places = F.when(F.col("near"), own).otherwise(F.concat(own, asked))
-    placed = open_members.select("cluster", "doc_id", "near", "shingles", F.explode(places).alias("place"))
-    placed = placed.select("cluster", "place.block", "doc_id", "near", "shingles", "place.asks")
+    placed = _block_pairs(members.join(compared, ["cluster", "doc_id"]).join(open_clusters, "cluster"))
 
     def search(table: pa.Table) -> pa.Table:
+        asking, others = table.filter(table["asks"]), table.filter(table["answers"])
+        others = others.set_column(others.schema.get_field_index("asks"), "asks", pa.array([False] * len(others), pa.bool_()))
+        table = pa.concat_tables([asking, others])
         return pa.table(dict(zip("uv", _search(table, percent))), pa.schema([("u", pa.int64()), ("v", pa.int64())]))
 
     # Dealt by block as well, so that a large cluster's blocks go to different tasks.
-    found = placed.repartition("cluster", "block").groupBy("cluster", "block").applyInArrow(search, "u long, v long")
+    found = placed.repartition("cluster", "first", "second").groupBy("cluster", "first", "second").applyInArrow(search, "u long, v long")
     hub_links = compared.where("near AND doc_id != cluster").select(F.col("doc_id").alias("u"), F.col("cluster").alias("v"))
     return hub_links.unionByName(found)
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Every set once for each pair of blocks ``first, second`` that it is compared in.
+
+    ``members`` has, for each set, whether it is ``near`` the hub, and its
+    cluster's ``size`` and number of sets that are not (``rest``).  These have
+    blocks of their own.  They meet each other and all other sets once: what
+    ``asks`` in a pair of blocks is compared with what ``answers``.
+    """
+    near, hashed = F.col("near"), F.xxhash64("doc_id")
+    asking = F.ceil(F.col("rest") / BLOCK_SETS).cast("int")
+    # A small cluster is a single block.
+    others = F.when(F.col("size") <= BLOCK_SETS, 0).otherwise(F.ceil((F.col("size") - F.col("rest")) / BLOCK_SETS)).cast("int")
+    near_block = F.when(others > 0, asking + F.pmod(hashed, F.greatest(others, F.lit(1)))).otherwise(0)
+    own = F.when(near, near_block).otherwise(F.pmod(hashed, asking)).cast("int")
+    met = F.sequence(F.lit(0), F.when(near, asking).otherwise(asking + others) - 1)
+    placed = members.select("cluster", "doc_id", "near", "shingles", own.alias("own"), F.explode(met).alias("met"))
+    first, second = F.least("own", "met"), F.greatest("own", "met")
+    asks, answers = ~near & (F.col("own") == first), F.col("own") == second
+    return placed.select("cluster", first.alias("first"), second.alias("second"), "doc_id", "near", "shingles", asks.alias("asks"), answers.alias("answers"))
+
+
 def _search(table: pa.Table, percent: int) -> tuple[list[int], list[int]]:
     """Links from the asking sets of a block to its other sets, without those that connect nothing new.
 

@@ -161,6 +161,22 @@ def test_links_of_a_block_do_not_depend_on_row_order():
     assert len(found) == 1
 
 
+@pytest.mark.parametrize("rest", [1, 600, 999])
+def test_block_pairs_are_bounded_and_meet_once(spark, monkeypatch, rest):
+    monkeypatch.setattr(near_texts, "BLOCK_SETS", 100)
+    members = spark.range(1000).selectExpr(
+        "0L AS cluster", "id AS doc_id", f"id >= {rest} AS near", "X'00' AS shingles", "1000L AS size", f"{rest}L AS rest"
+    )
+    pairs: dict = {}
+    for row in near_texts._block_pairs(members).collect():
+        pairs.setdefault((row.first, row.second), []).append(row)
+    assert max(map(len, pairs.values())) < 300
+    met = np.zeros((1000, 1000), int)
+    for rows in pairs.values():
+        met[np.ix_([row.doc_id for row in rows if row.asks], [row.doc_id for row in rows if row.answers])] += 1
+    assert met.max() == 1 and (met | met.T)[:rest].all() and not met[rest:].any()
+
+
 def test_repeats_equal_brute_force(docs, empty):
     data = [(text or "").encode() for text in TEXTS]
     length, counts = 50, {}
