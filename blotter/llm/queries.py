@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm import (
     decontamination,
+    fill_in_middle,
     language,
     near_texts,
     neighbours,
@@ -116,3 +117,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold benchmark items, edited or not."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text: where it was cut, and digests of it and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"), seed=1)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
