@@ -103,20 +103,19 @@ def crosstab(
     """A row per ``rows`` value and a column per ``columns`` value; empty cells 0.
 
     Pass ``values`` to skip the distinct-value discovery job; without it the
-    pivot's columns come from the data (bounded by ``spark.sql.pivotMaxValues``).
+    pivot's columns come from the data, however many there are.
     A NULL column key becomes a column named ``null``; names that differ only
     in case are numbered (``b``, ``B_2``), so the table can be written.  For very wide keys use
     :func:`pair_counts` instead.
     """
-    grouped = df.groupBy(rows)
-    pivoted = grouped.pivot(columns, list(values)) if values is not None else grouped.pivot(columns)
-    out = pivoted.agg(F.count(F.lit(1)))
+    if values is None:
+        values = [row[0] for row in df.select(columns).distinct().orderBy(columns).collect()]
+    out = df.groupBy(rows).pivot(columns, list(values)).agg(F.count(F.lit(1)))
     # Keys that differ only in case give column names that Spark's
     # case-insensitive resolution cannot tell apart, so fill by position.
     names = out.columns
-    tmp = out.toDF(*[f"_c{i}" for i in range(len(names))])
-    filled = [F.col("_c0")] + [F.coalesce(F.col(f"_c{i}"), F.lit(0)) for i in range(1, len(names))]
-    return tmp.select(*filled).toDF(*_distinct_names(names))
+    by_place = [f"_c{i}" for i in range(len(names))]
+    return out.toDF(*by_place).fillna(0, by_place[1:]).toDF(*_distinct_names(names))
 
 
 def _distinct_names(names: Sequence[str]) -> list[str]:

@@ -1,4 +1,4 @@
-"""Monthly count forecasts per key from a linear trend over its history.
+"""Monthly forecasts: linear trends per key, and totals to expect once late reports are in.
 
 For each key (e.g. neighborhood) all calendar months from the first to the
 latest in the data are taken (or the last ``history`` ones), months without rows counting as 0.
@@ -12,7 +12,7 @@ per-key sums of y and x*y.  The whole fit is one grouped aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter import schema as S
@@ -59,3 +59,32 @@ def monthly_trend_forecast(
         F.col("slope").alias("trend_per_month"),
         F.col("mean").alias("history_mean"),
     )
+
+
+def nowcast_months(df: DataFrame, ts: str = S.TIME, reported: str = "reported_date") -> DataFrame:
+    """``date_month, reported, expected_total`` per month of occurrence since reporting began.
+
+    ``expected_total`` carries a month's count on to the age of the oldest month, by the
+    factors with which earlier months grew from one age to the next (chain ladder).
+    Rows reported before they began don't count.  The rows are counted once; all
+    else works on counts per month and delay.
+    """
+    months = df.where(F.col(reported) >= F.col(ts)).groupBy(month_start(ts).alias("date_month"), month_start(reported).alias("seen_month"))
+    counts = months.agg(F.count("*").alias("n"))
+    bounds = counts.agg(F.min("seen_month").alias("first"), F.max("seen_month").alias("last"))  # one row
+    triangle = counts.join(F.broadcast(bounds)).where(F.col("date_month") >= F.col("first")).select(
+        "date_month",
+        "n",
+        months_between_starts("seen_month", "date_month").cast("int").alias("delay"),
+        months_between_starts("last", "date_month").cast("int").alias("age"),
+    )
+    # From age k to k + 1, over the months old enough to show both.
+    steps = triangle.where("age > 0 AND delay <= age").withColumn("k", F.explode(F.sequence(F.greatest(F.col("delay") - 1, F.lit(0)), F.col("age") - 1)))
+    growth = steps.groupBy("k").agg(F.sum("n").alias("after"), F.sum(F.when(F.col("delay") <= F.col("k"), F.col("n")).otherwise(0)).alias("before"))
+    ages = bounds.select(F.explode(F.sequence(F.lit(0), months_between_starts("last", "first"))).alias("k"))
+    factor = F.when(F.col("before") > 0, F.col("after") / F.col("before")).otherwise(1.0)
+    onwards = Window.orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)  # a row per month of age
+    still_to_come = ages.join(growth, "k", "left").select("k", F.product(factor).over(onwards).alias("still_to_come"))
+    totals = triangle.groupBy("date_month", "age").agg(F.sum("n").alias("reported"))
+    expected = F.col("reported") * F.col("still_to_come")
+    return totals.join(still_to_come, F.col("age") == F.col("k")).select("date_month", "reported", expected.alias("expected_total"))

@@ -8,17 +8,16 @@ Nothing here materialises offense pairs, so a hot location (one address
 holding a large share of all rows) cannot blow up quadratically:
 
 * Offenses are grouped into *sites* (distinct coordinates).  Site pairs
-  within ``radius`` are found by a grid-bucketed equi-join over distinct
-  sites only; their number is bounded by how many distinct locations fit in
-  a ``radius`` circle, not by the offense count.
-* **Counts**: the offenses of every neighbor site are re-keyed to the site
-  and counted with a ``rangeBetween(-window, +window)`` window on the time
-  axis; the same count restricted to the offense's own incident is
-  subtracted.  Work is split by (site, time bucket) -- a long history at one
-  busy address is spread over many tasks -- and targets are pre-aggregated
-  per (site, bucket, time) before the window.
+  within ``radius`` are found by an equi-join on grid cell and time slot
+  together, over distinct sites of a slot.  Their number is bounded by how many
+  locations near one another have offenses in the same few days, so it grows
+  with the rows and not with the length of the history.
+* **Counts**: the offenses of every neighbor site are re-keyed to the site,
+  and running totals along the time axis tell how many lie within the
+  window of each offense; the same count restricted to the offense's own incident is
+  subtracted.  Targets are pre-aggregated per (site, slot, incident, time).
 * **Chains** are connected components.  For every pair of neighbor sites
-  (and every time bucket, with a ``window`` overlap), offenses are ordered by
+  (and every time slot, with a ``window`` overlap), offenses are ordered by
   time and each is linked to the nearest earlier and nearest later offense
   of a *different* incident, if within the window.  Within such a sequence
   every two different-incident offenses within the window are near repeats,
@@ -41,11 +40,11 @@ from blotter.session import ensure_checkpoint_dir
 
 RADIUS_FT = 328.0
 WINDOW_S = 48 * 3600
-BUCKET_S = 28 * 24 * 3600
+SLOT_S = 96 * 3600
 _EPOCH = dt.datetime(1970, 1, 1)
 
 
-def _points(offenses: DataFrame) -> DataFrame:
+def located_points(offenses: DataFrame) -> DataFrame:
     """Located offenses as narrow points, materialised once.
 
     The points feed the site index and both sides of the neighbor join; a
@@ -65,100 +64,78 @@ def _points(offenses: DataFrame) -> DataFrame:
     ).checkpoint()
 
 
-def site_pairs(points: DataFrame, radius: float = RADIUS_FT) -> DataFrame:
-    """Ordered pairs of distinct sites (including each site with itself) within ``radius``."""
-    sites = points.select("sx", "sy").distinct().select(
-        "sx",
-        "sy",
-        F.floor(F.col("sx") / radius).alias("cx"),
-        F.floor(F.col("sy") / radius).alias("cy"),
-    )
-    offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
+def site_pairs(asking: DataFrame, answering: DataFrame, radius: float = RADIUS_FT) -> DataFrame:
+    """Ordered pairs of sites within ``radius`` in the same slot ``k``, each site with itself included.
+
+    Both inputs have the columns ``sx``, ``sy`` and ``k``.
+    """
+    cell = lambda c: F.floor(F.col(c) / radius)
+    around = F.array(*map(F.lit, (-1, 0, 1)))
     probe = (
-        sites.select(F.col("sx").alias("ax"), F.col("sy").alias("ay"), "cx", "cy", F.explode(offsets).alias("dx"))
-        .select("ax", "ay", (F.col("cx") + F.col("dx")).alias("cx"), "cy", F.explode(offsets).alias("dy"))
-        .select("ax", "ay", "cx", (F.col("cy") + F.col("dy")).alias("cy"))
+        asking.select(F.col("sx").alias("ax"), F.col("sy").alias("ay"), "k").distinct()
+        .withColumn("dx", F.explode(around))
+        .withColumn("dy", F.explode(around))
+        .select("ax", "ay", "k", (cell("ax") + F.col("dx")).alias("cx"), (cell("ay") + F.col("dy")).alias("cy"))
+    )
+    build = (
+        answering.select(F.col("sx").alias("bx"), F.col("sy").alias("by"), "k").distinct()
+        .select("bx", "by", "k", cell("bx").alias("cx"), cell("by").alias("cy"))
     )
-    build = sites.select(F.col("sx").alias("bx"), F.col("sy").alias("by"), "cx", "cy")
     d2 = (F.col("ax") - F.col("bx")) ** 2 + (F.col("ay") - F.col("by")) ** 2
-    return probe.join(build, ["cx", "cy"]).where(d2 <= F.lit(radius * radius)).select("ax", "ay", "bx", "by")
+    return probe.join(build, ["cx", "cy", "k"]).where(d2 <= F.lit(radius * radius)).select("ax", "ay", "bx", "by", "k")
 
 
 def near_repeat_counts(
     offenses: DataFrame,
     radius: float = RADIUS_FT,
     window_s: int = WINDOW_S,
-    bucket_s: int = BUCKET_S,
+    slot_s: int = SLOT_S,
 ) -> DataFrame:
     """``offense_id, near_repeats`` for every located offense (0 when it has none)."""
-    pts = _points(offenses)
-    pairs = site_pairs(pts, radius)
-    # Every offense at site b is a potential target of queries at each neighbor site a.
-    lo = F.floor((F.col("t") - window_s) / bucket_s)
-    hi = F.floor((F.col("t") + window_s) / bucket_s)
-    targets = (
-        pts.join(pairs, (pts["sx"] == pairs["bx"]) & (pts["sy"] == pairs["by"]))
-        .select(
-            F.col("ax").alias("sx"),
-            F.col("ay").alias("sy"),
-            "incident_id",
-            "t",
-            F.explode(F.sequence(lo, hi)).alias("k"),
+    pts = located_points(offenses)
+    queries = pts.withColumn("k", F.floor(F.col("t") / slot_s))
+    # An offense is a target in every slot whose queries reach it.
+    reached = F.sequence(F.floor((F.col("t") - window_s) / slot_s), F.floor((F.col("t") + window_s) / slot_s))
+    targets = pts.withColumn("k", F.explode(reached)).groupBy("sx", "sy", "k", "incident_id", "t").agg(F.count("*").alias("w"))
+    pairs = site_pairs(queries, targets, radius)
+    targets = targets.withColumnsRenamed({"sx": "bx", "sy": "by"}).join(pairs, ["bx", "by", "k"])
+    # Along each site's time axis, a query reads the running total just before its
+    # window and at its end; at equal times, ``at`` puts the first reading before
+    # the targets and the second one after them.
+    none = F.lit(None).cast("long")
+    events = targets.select(F.col("ax").alias("sx"), F.col("ay").alias("sy"), "k", "incident_id", "t", F.lit(0).alias("at"), "w", none.alias("offense_id"))
+    for at in (-1, 1):
+        reading = queries.select(
+            "sx", "sy", "k", "incident_id", (F.col("t") + at * window_s).alias("t"), F.lit(at).alias("at"), F.lit(0).cast("long").alias("w"), "offense_id"
         )
-        .groupBy("sx", "sy", "k", "incident_id", "t")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .select("sx", "sy", "k", "incident_id", "t", "w", F.lit(None).cast("bigint").alias("offense_id"))
-    )
-    queries = pts.select(
-        "sx",
-        "sy",
-        F.floor(F.col("t") / bucket_s).alias("k"),
-        "incident_id",
-        "t",
-        F.lit(0).cast("bigint").alias("w"),
-        "offense_id",
-    )
-    rows = targets.unionByName(queries).repartition("sx", "sy", "k")
-    near_all = Window.partitionBy("sx", "sy", "k").orderBy("t").rangeBetween(-window_s, window_s)
-    near_same = (
-        Window.partitionBy("sx", "sy", "k", "incident_id").orderBy("t").rangeBetween(-window_s, window_s)
-    )
-    counted = rows.select(
-        "offense_id",
-        F.sum("w").over(near_all).alias("_all"),
-        F.sum("w").over(near_same).alias("_same"),
-    )
-    return counted.where(F.col("offense_id").isNotNull()).select(
-        "offense_id", (F.col("_all") - F.col("_same")).cast("bigint").alias("near_repeats")
+        events = events.unionByName(reading)
+    so_far = lambda *own: F.sum("w").over(
+        Window.partitionBy("sx", "sy", "k", *own).orderBy("t", "at").rowsBetween(Window.unboundedPreceding, 0)
     )
+    totals = events.select("offense_id", "at", (so_far() - so_far("incident_id")).alias("others"))
+    return totals.where("offense_id IS NOT NULL").groupBy("offense_id").agg(F.sum(F.col("at") * F.col("others")).alias("near_repeats"))
 
 
 def sparse_links(
     offenses: DataFrame,
     radius: float = RADIUS_FT,
     window_s: int = WINDOW_S,
-    bucket_s: int = BUCKET_S,
+    slot_s: int = SLOT_S,
 ) -> DataFrame:
     """Undirected links ``(u, v)`` with the same connectivity as the near-repeat graph."""
-    pts = _points(offenses)
-    pairs = site_pairs(pts, radius).where(
+    pts = located_points(offenses)
+    # Each site pair's sequence holds the offenses of both sites; a slot k
+    # covers [k*S, (k+1)*S + window), so offenses near a boundary appear twice.
+    slots = F.sequence(F.floor((F.col("t") - window_s) / slot_s), F.floor(F.col("t") / slot_s))
+    pts = pts.withColumn("k", F.explode(slots))
+    pairs = site_pairs(pts, pts, radius).where(
         (F.col("ax") < F.col("bx")) | ((F.col("ax") == F.col("bx")) & (F.col("ay") <= F.col("by")))
     )
-    seg_lo = F.floor((F.col("t") - window_s) / bucket_s)
-    seg_hi = F.floor(F.col("t") / bucket_s)
-    # Each site pair's sequence holds the offenses of both sites; a segment k
-    # covers [k*B, (k+1)*B + window), so offenses near a boundary appear twice.
-    on_a = pts.join(pairs, (pts["sx"] == pairs["ax"]) & (pts["sy"] == pairs["ay"]))
-    on_b = pts.join(
-        pairs.where((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by"))),
-        (pts["sx"] == pairs["bx"]) & (pts["sy"] == pairs["by"]),
-    )
-    cols = ["ax", "ay", "bx", "by", "offense_id", "incident_id", "t"]
-    seq = (
-        on_a.select(*cols)
-        .unionByName(on_b.select(*cols))
-        .select(*cols, F.explode(F.sequence(seg_lo, seg_hi)).alias("k"))
+    on_a = pts.withColumnsRenamed({"sx": "ax", "sy": "ay"}).join(pairs, ["ax", "ay", "k"])
+    on_b = pts.withColumnsRenamed({"sx": "bx", "sy": "by"}).join(
+        pairs.where((F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by"))), ["bx", "by", "k"]
     )
+    seq = on_a.unionByName(on_b)
     key = ["ax", "ay", "bx", "by", "k"]
     w = Window.partitionBy(*key).orderBy("t", "offense_id")
     starts = seq.select(
@@ -229,10 +206,10 @@ def near_repeat_chains(
     offenses: DataFrame,
     radius: float = RADIUS_FT,
     window_s: int = WINDOW_S,
-    bucket_s: int = BUCKET_S,
+    slot_s: int = SLOT_S,
 ) -> DataFrame:
     """``offense_id, chain_id, chain_size`` for offenses in chains of two or more."""
-    labels = connected_components(sparse_links(offenses, radius, window_s, bucket_s))
+    labels = connected_components(sparse_links(offenses, radius, window_s, slot_s))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("chain_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("offense_id"), F.col("component").alias("chain_id"), "chain_size"

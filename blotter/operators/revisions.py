@@ -18,18 +18,26 @@ map-side, so a burst of copies never reaches one task.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter import schema as S
 from blotter.functions.timestamps import parse_time_text
+from blotter.sources.versions import new_table, newest_version
 
 _IMAGE = list(S.RAW_COLUMNS)
 
-# The list of a stored table's versions.
-_VERSIONS = "version long, folder string"
+# A stored offense with the revision that decided it; all three are null before the first.
+STORED_SCHEMA = T.StructType(
+    [
+        T.StructField("changed_at", T.TimestampNTZType()),
+        T.StructField("revision_id", T.LongType()),
+        T.StructField("change_type", T.StringType()),
+        *S.CURRENT_SCHEMA.fields[:-1],
+    ]
+)
 
 
 def _image_with_parsed_times() -> list:
@@ -81,44 +89,60 @@ def apply_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
     return current_offenses(kept.unionByName(latest))
 
 
-def _write_version(state: DataFrame, path: str, version: int) -> None:
-    """Write a whole version, then name it in the list of versions: readers never see half of one."""
-    spark, folder = state.sparkSession, f"{path}/rows/{uuid.uuid4().hex}"
-    state.write.parquet(folder)
-    spark.createDataFrame([(version, folder)], _VERSIONS).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+def create_offense_table(base: DataFrame, path: str, ids: DataFrame | None = None) -> None:
+    """Store the offense table ``base`` in the new folder ``path``, ready for merges.
 
+    ``ids`` may be the extract that ``base`` comes from, to size the table's parts by.
+    """
+    new_table(_unrevised(base), path, ids).commit(base.sparkSession)
+
+
+def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The changes that turn the offenses ``before`` into those ``after``: ``change_type`` and the raw columns.
+
+    Inserts and updates carry the new values.  Deletes carry only the ids.
+    """
+    side = lambda df, name: df.select(F.col("offense_id").alias(f"_{name}_id"), F.struct(*_IMAGE).alias(name))
+    both = side(before, "old").join(side(after, "new"), F.col("_old_id") == F.col("_new_id"), "full")
+    kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    ids = {c: F.when(F.col("new").isNull(), F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")) for c in ("offense_id", "incident_id")}
+    values = [ids.get(name, F.col(f"new.{name}")).alias(name) for name in _IMAGE]
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(kind.alias("change_type"), *values)
 
-def _newest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
-    newest = spark.read.schema(_VERSIONS).parquet(f"{path}/versions").orderBy(F.desc("version")).first()
-    return newest["version"], spark.read.parquet(newest["folder"])
 
+def newer_revisions(latest: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the ``latest`` revisions that decide their offense against what is stored.
 
-def create_offense_table(base: DataFrame, path: str) -> None:
-    """Store the offense table ``base`` in the new folder ``path``, ready for merges."""
-    _write_version(_unrevised(base), path, 0)
+    Adds ``replaced``: the stored row that gives way, or null.
+    """
+    old = stored.select(F.col("offense_id").alias("_stored_id"), F.struct(*stored.columns).alias("replaced"))
+    joined = latest.join(old, F.col("offense_id") == F.col("_stored_id"), "left").drop("_stored_id")
+    known = F.col("replaced.changed_at")
+    return joined.where(known.isNull() | (F.struct("changed_at", "revision_id") > F.struct("replaced.changed_at", "replaced.revision_id")))
 
 
 def merge_into_table(revisions: DataFrame, path: str) -> None:
     """Apply revisions to the table stored in ``path``.
 
-    A revision older than the one that decided an offense changes nothing, so
+    Only the ranges of offenses that the revisions touch are rewritten.  A
+    revision older than the one that decided an offense changes nothing, so
     parts of a feed may be merged in any order and more than once.  One merge
-    runs at a time.  Earlier versions stay on disk until their owner removes them.
+    runs at a time.
     """
-    version, stored = _newest_version(revisions.sparkSession, path)
-    latest = latest_revisions(revisions)
-    known = stored.where("changed_at IS NOT NULL").select(
-        "offense_id", F.struct("changed_at", "revision_id").alias("_known")
-    )
-    newer = F.col("_known").isNull() | (F.struct("changed_at", "revision_id") > F.col("_known"))
-    winners = latest.join(known, "offense_id", "left").where(newer).drop("_known")
+    spark = revisions.sparkSession
+    version = newest_version(spark, path)
+    touched = version.touched(revisions)
+    if not touched:
+        return
+    stored = version.read(spark, STORED_SCHEMA, touched)
+    winners = newer_revisions(latest_revisions(revisions), stored).drop("replaced")
     kept = stored.join(winners.select("offense_id"), "offense_id", "left_anti")
-    _write_version(kept.unionByName(winners), path, version + 1)
+    version.write(kept.unionByName(winners)).commit(spark)
 
 
 def read_offense_table(spark: SparkSession, path: str) -> DataFrame:
     """The offenses of the table stored in ``path``, with ``last_revision_id``."""
-    return current_offenses(_newest_version(spark, path)[1])
+    return current_offenses(newest_version(spark, path).read(spark, STORED_SCHEMA))
 
 
 def distinct_revisions(revisions: DataFrame) -> DataFrame:

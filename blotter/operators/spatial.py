@@ -3,11 +3,15 @@
 Nearest-centroid assignment (and the k-means assignment step) compare each
 point with a small, size-checked set of centers held as literals in one
 array expression, so no join (and no cross product) is planned: every row is
-handled where it already is.
+handled where it already is.  Larger sets of centroids are searched through a
+grid whose cells widen until the nearest is certain.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,38 +104,72 @@ def _nearest(centers: list[tuple], lon: Column, lat: Column) -> Column:
     return F.array_min(F.array(*options))
 
 
-def _collect_centers(df: DataFrame, key: str, lon: str = "lon", lat: str = "lat") -> list[tuple]:
-    n = df.limit(MAX_INLINE_CENTERS + 1).count()
-    if n > MAX_INLINE_CENTERS:
-        raise ValueError(f"{n} centers exceed the inline limit of {MAX_INLINE_CENTERS}")
-    return [(r[key], r[lon], r[lat]) for r in df.select(key, lon, lat).collect()]
+def _by_cell(points: DataFrame, size: float, reach: int) -> DataFrame:
+    """The points with the grid cells up to ``reach`` cells from their own."""
+    around = F.array(*map(F.lit, range(-reach, reach + 1)))
+    rows = points.withColumn("_dx", F.explode(around)).withColumn("_dy", F.explode(around))
+    place = lambda column, shift: F.floor(F.col(column) / size) + F.col(shift)
+    return rows.withColumn("_x", place(S.LON, "_dx")).withColumn("_y", place(S.LAT, "_dy")).drop("_dx", "_dy")
+
+
+def _nearest_by_grid(targets: DataFrame, centers: DataFrame) -> DataFrame:
+    """The rows of ``targets`` with ``best``, a struct of squared distance and key of the nearest center.
+
+    A center found within one cell's width is certain to be the nearest, as the
+    cells around a point reach that far; the other points look again in cells
+    four times as wide.
+    """
+    columns = targets.columns
+    centers = centers.select(F.col("key"), F.col("lon").alias(S.LON), F.col("lat").alias(S.LAT)).checkpoint()
+    bounds = (F.min(S.LON), F.max(S.LON), F.min(S.LAT), F.max(S.LAT), F.count("*"))
+    left, right, low, high, number = centers.agg(*bounds).first()
+    span = centers.select(S.LON, S.LAT).unionByName(targets.select(S.LON, S.LAT)).agg(*bounds).first()
+    widest = 2 * max(span[1] - span[0], span[3] - span[2], 1e-6)
+    size = max((max(right - left, high - low)) / number**0.5, widest / 4**12)
+    found, open_points = [], targets
+    while True:
+        listed = _by_cell(centers, size, 0).select("_x", "_y", "key", F.col(S.LON).alias("_lon"), F.col(S.LAT).alias("_lat"))
+        d2 = (F.col(S.LON) - F.col("_lon")) ** 2 + (F.col(S.LAT) - F.col("_lat")) ** 2
+        near = _by_cell(open_points, size, 1).join(listed, ["_x", "_y"], "left")
+        best = F.min(F.when(F.col("key").isNotNull(), F.struct(d2.alias("d2"), "key"))).alias("best")
+        rows = near.groupBy(*columns).agg(best).checkpoint()
+        if size > widest:
+            found.append(rows)
+            return reduce(DataFrame.unionByName, found)
+        certain = F.coalesce(F.sqrt("best.d2") < size, F.lit(False))
+        found.append(rows.where(certain))
+        open_points = rows.where(~certain).select(*columns)
+        if open_points.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        size *= 4
 
 
 def assign_nearest_centroid(offenses: DataFrame, by: str = S.AREA, key: str = "offense_id") -> DataFrame:
     """Located offenses without ``by`` get the key of the nearest centroid of ``by``.
 
-    Centroids come from the offenses that have a key; their number is bounded
-    by the key's lookup and checked before they are inlined.
+    Centroids come from the offenses that have a key.
     """
     ensure_checkpoint_dir(offenses.sparkSession)
     # Both the centroids and the offenses to assign come from the located
     # offenses; materialise that narrow set once instead of recomputing it.
     points = located(offenses).select(key, by, S.LON, S.LAT).checkpoint()
-    centers = _collect_centers(centroids(points, by), by)
-    targets = points.where(F.col(by).isNull())
-    if not centers:
+    centers = centroids(points, by).select(F.col(by).alias("key"), "lon", "lat")
+    targets = points.where(F.col(by).isNull()).select(key, S.LON, S.LAT)
+    inline = centers.limit(MAX_INLINE_CENTERS + 1).collect()
+    if not inline:
         return targets.select(key, F.lit(None).cast("string").alias(by), F.lit(None).cast("double").alias("distance_deg"))
-    best = _nearest(centers, F.col(S.LON), F.col(S.LAT))
-    return targets.select(key, best.alias("_b")).select(
-        key, F.col("_b.key").alias(by), F.sqrt("_b.d2").alias("distance_deg")
-    )
+    if len(inline) <= MAX_INLINE_CENTERS:
+        nearest = targets.select(key, _nearest([tuple(row) for row in inline], F.col(S.LON), F.col(S.LAT)).alias("best"))
+    else:
+        nearest = _nearest_by_grid(targets, centers)
+    return nearest.select(key, F.col("best.key").alias(by), F.sqrt("best.d2").alias("distance_deg"))
 
 
 def kmeans_hotspots(
     offenses: DataFrame,
     k: int = 20,
     seed: int = 42,
-    max_rounds: int = 200,
+    max_rounds: int | None = None,
     tolerance: float = 1e-9,
 ) -> DataFrame:
     """k spatial hotspots: a fixed point of Lloyd's algorithm on (lon, lat).
@@ -161,7 +199,7 @@ def kmeans_hotspots(
         )
 
     rows = []
-    for _ in range(max_rounds):
+    for _ in range(max_rounds) if max_rounds else count():
         rows = round_trip(centers)
         means = {r["cluster_id"]: (r["lon"], r["lat"]) for r in rows}
         missing = [cid for cid, _, _ in centers if cid not in means]

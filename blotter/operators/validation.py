@@ -69,7 +69,7 @@ def _join_neighborhoods(df: DataFrame, neighborhoods: DataFrame) -> DataFrame:
 
 # Parsed time columns carried from validation to the offense rows, so each
 # row's time text is parsed once.
-_PARSED = {"first_occurrence_date": "_t_first", "reported_date": "_t_reported"}
+PARSED_TIMES = {"first_occurrence_date": "_t_first", "reported_date": "_t_reported"}
 
 
 def rule_flags(
@@ -81,7 +81,7 @@ def rule_flags(
     kept as extra columns for :func:`to_offense_rows`.
     """
     df = _join_neighborhoods(_join_codes(raw, codes), neighborhoods)
-    parsed = df.select("*", *[parse_time_text(c).alias(a) for c, a in _PARSED.items()])
+    parsed = df.select("*", *[parse_time_text(c).alias(a) for c, a in PARSED_TIMES.items()])
     flags: dict[str, Column] = {
         "bad_first_occurrence": F.col("_t_first").isNull(),
         "bad_reported_date": F.col("_t_reported").isNull(),
@@ -91,7 +91,7 @@ def rule_flags(
         "unknown_neighborhood": F.col("neighborhood_id").isNotNull() & F.col("_lk_nbhd").isNull(),
         "bad_location": bad_location("geo_lon", "geo_lat"),
     }
-    extra = [F.col(a) for a in _PARSED.values()] if keep_parsed else []
+    extra = [F.col(a) for a in PARSED_TIMES.values()] if keep_parsed else []
     return parsed.select(*[F.col(c) for c in raw.columns], *[v.alias(k) for k, v in flags.items()], *extra)
 
 
@@ -118,7 +118,10 @@ def distinct_versions(raw: DataFrame) -> DataFrame:
     # rather than with a window, so an offense id with a huge number of
     # versions is split across tasks by adaptive skew-join handling instead
     # of landing in one window partition.  The null-safe key keeps every row.
-    versions = distinct.groupBy(F.col("offense_id").alias("_vid")).agg(F.count(F.lit(1)).alias("versions"))
+    # Both uses keep ``copies``, so that Spark scans and shuffles the extract once.
+    versions = distinct.groupBy(F.col("offense_id").alias("_vid")).agg(
+        F.count_if(F.col("copies") > 0).alias("versions")
+    )
     joined = distinct.join(versions, distinct["offense_id"].eqNullSafe(versions["_vid"]), "inner")
     return joined.select(*cols, "copies", "versions")
 
@@ -136,7 +139,7 @@ def classify(raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame) -> Data
             F.when(F.col("versions") > 1, F.lit(CONFLICT)),
         )
     )
-    return flagged.select(*raw.columns, "copies", "versions", reasons.alias("reasons"), *_PARSED.values())
+    return flagged.select(*raw.columns, "copies", "versions", reasons.alias("reasons"), *PARSED_TIMES.values())
 
 
 def quarantine(classified: DataFrame) -> DataFrame:
@@ -150,7 +153,7 @@ def to_offense_rows(df: DataFrame) -> DataFrame:
     Times already parsed during validation are reused rather than parsed again.
     """
     def parsed_time(c: str) -> Column:
-        carried = _PARSED.get(c)
+        carried = PARSED_TIMES.get(c)
         return F.col(carried) if carried in df.columns else parse_time_text(c)
 
     parsed = [parsed_time(c).alias(c) if c in S.TIME_COLUMNS else F.col(c) for c in S.RAW_COLUMNS]

@@ -15,6 +15,8 @@ from blotter.operators import incidents as I
 from blotter.operators import near_repeats as NR
 from blotter.operators import spatial as G
 from blotter.operators import temporal as T
+from blotter.operators.knox import knox_table
+from blotter.operators.victims import estimate_victims
 from blotter.plans.dashboard import cleaned
 from blotter.plans.quality import offense_table
 from blotter.plans.sql_fragments import WITH_CLEANED, WITH_OFFENSES
@@ -171,6 +173,21 @@ def near_repeat_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return NR.near_repeat_counts(offense_table(spark, data_dir))
 
 
+def estimate_missing_victims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected victims of offenses without a victim count; every fifth incident is held out to test them."""
+    return estimate_victims(offense_table(spark, data_dir), held_out=F.col("incident_id") % 5 == 0)
+
+
+def nowcast_monthly_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offenses to expect for each month once late reports are in."""
+    return FC.nowcast_months(offense_table(spark, data_dir))
+
+
+def knox_near_repeat_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed and expected pairs of offenses per distance and time band (Knox test)."""
+    return knox_table(offense_table(spark, data_dir))
+
+
 def near_repeat_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of near repeats: connected components with their smallest offense id."""
     return NR.near_repeat_chains(offense_table(spark, data_dir))
@@ -358,3 +375,16 @@ VICTIMIZATION_RATES_BY_DISTRICT_SQL = (
     "CASE WHEN p.population > 0 THEN d.known_victims * 1000.0 / p.population END AS victims_per_1000 "
     "FROM d LEFT JOIN pop p ON d.district_id = p.district_id"
 )
+NOWCAST_MONTHLY_OFFENSES_SQL = (
+    WITH_OFFENSES
+    + ", o AS (SELECT date_trunc('month', first_occurrence_date) AS m, date_trunc('month', reported_date) AS r "
+    "FROM offenses WHERE reported_date >= first_occurrence_date), "
+    "b AS (SELECT min(r) AS s, max(r) AS v FROM o), "
+    "c AS (SELECT m, datediff('month', m, r) AS delay, datediff('month', m, v) AS age, datediff('month', s, v) AS full_age "
+    "FROM o, b WHERE m >= s), "
+    "f AS (SELECT k, CASE WHEN count(*) FILTER (WHERE delay <= k) = 0 THEN 1 "
+    "ELSE count(*) FILTER (WHERE delay <= k + 1) / count(*) FILTER (WHERE delay <= k) END AS f "
+    "FROM c JOIN (SELECT unnest(range(0, (SELECT max(full_age) FROM c))) AS k) ON age > k GROUP BY k) "
+    "SELECT CAST(m AS DATE) AS date_month, count(*) AS reported, "
+    "count(*) * coalesce((SELECT product(f) FROM f WHERE k >= age), 1) AS expected_total FROM c GROUP BY m, age"
+)

@@ -4,21 +4,21 @@ The cleaning job profiles the raw extract (schema, row count and missing
 values in one aggregate), cleans it, profiles the filled columns again and
 writes the result as a single CSV file with a header into a folder that must
 not exist yet.  Dashboard start-up reads that CSV back, parses both time
-columns and builds the dropdown lookups and the initial views once.
+columns, and stores the views that requests read, the dropdown lookups among them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schema as S
-from blotter.operators import aggregates as A
 from blotter.operators import cleaning as C
 from blotter.operators import profiling as P
+from blotter.operators.views import publish_views, read_view
+from blotter.plans.sql_fragments import WITH_CLEANED
 from blotter.session import new_scratch_path
 from blotter.sources import tables
 from blotter.sources.csv import read_csv, write_csv
@@ -76,56 +76,54 @@ def csv_sink_single_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cleaned_csv(spark, path)
 
 
-@dataclass
-class Dashboard:
-    """Lookups and initial views the dashboard computes once at start-up."""
+def start_dashboard(cleaned: DataFrame, path: str) -> DataFrame:
+    """Store the dashboard's views in ``path`` and return its dropdown lookups, ``lookup, value``.
 
-    lookups: DataFrame
-    views: dict[str, DataFrame] = field(default_factory=dict)
+    The cleaned rows are read once; requests read the stored views by name
+    (see :func:`blotter.operators.views.read_view`), and so do the lookups here.
+    """
+    spark = cleaned.sparkSession
+    publish_views(cleaned, path)
+    values = lambda view, column: read_view(spark, path, view).select(F.lit(view).alias("lookup"), F.col(column).alias("value"))
+    most = read_view(spark, path, "victim_count").agg(F.lit("max_victims").alias("lookup"), F.max("num_victims").cast("string").alias("value"))
+    return values("category", S.CATEGORY).unionByName(values("neighborhood", S.AREA)).unionByName(most)
 
-    def close(self) -> None:
-        for df in [self.lookups, *self.views.values()]:
-            df.unpersist()
 
+def dashboard_startup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the extract to CSV, read it back, store the views and return the start-up lookups."""
+    path = new_scratch_path(spark, "dashboard")
+    run_cleaning_job(tables.offense_reports(spark, data_dir), f"{path}/csv")
+    return start_dashboard(read_cleaned_csv(spark, f"{path}/csv"), f"{path}/views")
 
 
+def publish_dashboard_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every chart's data for both measures and return all of it."""
+    path = new_scratch_path(spark, "views")
+    publish_views(C.clean_incidents(tables.offense_reports(spark, data_dir)), path)
+    return read_view(spark, path)
 
-def start_dashboard(cleaned: DataFrame) -> Dashboard:
-    """Build the dropdown lookups and the initial views from the cleaned rows.
 
-    The cleaned table is persisted while the views are computed (one read of
-    the CSV instead of one per view) and released afterwards; the views are
-    small aggregates and stay cached for the requests that reuse them.
-    """
-    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
-    lookups = (
-        cleaned.select(F.lit("category").alias("lookup"), F.col(S.CATEGORY).alias("value"))
-        .distinct()
-        .unionByName(cleaned.select(F.lit("neighborhood").alias("lookup"), F.col(S.AREA).alias("value")).distinct())
-        .unionByName(
-            cleaned.agg(F.lit("max_victims").alias("lookup"), F.max(S.VICTIMS).cast("string").alias("value"))
-        )
-    )
-    views = {
-        "incidents_by_day": A.time_series(cleaned, "day", "incidents"),
-        "incidents_by_category": A.breakdown(cleaned, S.CATEGORY, "incidents"),
-        "incidents_by_neighborhood": A.breakdown(cleaned, S.AREA, "incidents"),
-        "incident_timeline": A.timeline(cleaned, S.AREA, "incidents"),
-        "victim_count_distribution": A.value_counts(cleaned, S.VICTIMS),
-        "category_neighborhood_counts": A.pair_counts(cleaned, S.CATEGORY, S.AREA),
-        "category_neighborhood_pivot": A.crosstab(cleaned, S.CATEGORY, S.AREA),
-    }
-    lookups = lookups.persist()
-    lookups.count()
-    for name, view in views.items():
-        views[name] = view.persist()
-        views[name].count()
-    cleaned.unpersist()
-    return Dashboard(lookups=lookups, views=views)
+# --- the stored views stated in SQL (DuckDB dialect), checked by the tests ---
 
+_KEYS_SQL = {"period": "DATE", "neighborhood_id": "VARCHAR", "offense_category_id": "VARCHAR", "num_victims": "INTEGER"}
 
-def dashboard_startup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the extract to CSV, read it back and return the start-up lookups."""
-    path = new_scratch_path(spark, "dashboard-csv")
-    run_cleaning_job(tables.offense_reports(spark, data_dir), path)
-    return start_dashboard(read_cleaned_csv(spark, path)).lookups
+
+def _view_sql(name: str, **keys: str) -> str:
+    columns = ", ".join(f"{keys[k]} AS {k}" if k in keys else f"CAST(NULL AS {kind}) AS {k}" for k, kind in _KEYS_SQL.items())
+    return f"SELECT '{name}' AS view, {columns}, count(*) AS crimes, sum(victim_count) AS victims FROM cleaned GROUP BY " + ", ".join(keys.values())
+
+
+def _period_sql(part: str) -> str:
+    return f"CAST(date_trunc('{part}', first_occurrence_date) AS DATE)"
+
+
+PUBLISH_DASHBOARD_VIEWS_SQL = WITH_CLEANED + " UNION ALL ".join(
+    [
+        *(_view_sql(part, period=_period_sql(part)) for part in ("day", "month", "year")),
+        _view_sql("neighborhood", neighborhood_id="neighborhood_id"),
+        _view_sql("category", offense_category_id="offense_category_id"),
+        _view_sql("timeline", period=_period_sql("month"), neighborhood_id="neighborhood_id"),
+        _view_sql("victim_count", num_victims="victim_count"),
+        _view_sql("matrix", offense_category_id="offense_category_id", neighborhood_id="neighborhood_id"),
+    ]
+)

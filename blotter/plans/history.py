@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.operators import revisions as R
+from blotter.operators import validation as V
 from blotter.plans.sql_fragments import OFFENSES_CTE, PARSED_REVISION_COLUMNS_SQL, RAW_COLUMNS_SQL
 from blotter.plans.quality import offense_table
 from blotter.session import new_scratch_path
@@ -18,7 +20,7 @@ DEFAULT_AS_OF = dt.datetime(2023, 1, 1)
 def merge_offense_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ingested offense table, merge the whole feed into it and read it back."""
     path = new_scratch_path(spark, "offenses")
-    R.create_offense_table(offense_table(spark, data_dir), path)
+    R.create_offense_table(offense_table(spark, data_dir), path, ids=tables.offense_reports(spark, data_dir))
     R.merge_into_table(tables.offense_revisions(spark, data_dir), path)
     return R.read_offense_table(spark, path)
 
@@ -29,6 +31,27 @@ def offenses_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFA
     return R.apply_revisions(offense_table(spark, data_dir), revisions)
 
 
+def export_offense_changes(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.datetime = DEFAULT_AS_OF,
+    end: dt.datetime = dt.datetime(2024, 1, 1),
+) -> DataFrame:
+    """The net changes that bring a copy of the offense table from ``start`` to ``end``.
+
+    Only offenses with a revision between the two moments can differ, so the
+    extract and the feed are cut down to those first.
+    """
+    feed = tables.offense_revisions(spark, data_dir)
+    between = feed.where(F.col("changed_at") > F.lit(min(start, end))).where(F.col("changed_at") <= F.lit(max(start, end)))
+    revised = between.select("offense_id").distinct()
+    reports = tables.offense_reports(spark, data_dir).join(revised, "offense_id", "left_semi")
+    base = V.offense_table(reports, tables.offense_codes(spark, data_dir), tables.neighborhoods(spark, data_dir))
+    feed = feed.join(revised, "offense_id", "left_semi")
+    before, after = (R.apply_revisions(base, R.up_to(feed, moment)) for moment in (start, end))
+    return R.net_changes(before, after)
+
+
 def offense_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each revision with the interval during which it was the offense's current version."""
     return R.history_versions(tables.offense_revisions(spark, data_dir))
@@ -66,6 +89,14 @@ def _merge_sql(revision_filter: str) -> str:
 
 MERGE_OFFENSE_REVISIONS_SQL = _merge_sql("true")
 OFFENSES_AS_OF_SQL = _merge_sql("changed_at <= TIMESTAMP '2023-01-01 00:00:00'")
+_COLUMNS = RAW_COLUMNS_SQL.split(", ")
+EXPORT_OFFENSE_CHANGES_SQL = (
+    "SELECT CASE WHEN a.offense_id IS NULL THEN 'insert' WHEN b.offense_id IS NULL THEN 'delete' ELSE 'update' END AS change_type, "
+    + ", ".join(f"CASE WHEN b.offense_id IS NULL THEN a.{c} ELSE b.{c} END AS {c}" if c in ("offense_id", "incident_id") else f"b.{c}" for c in _COLUMNS)
+    + " FROM (" + _merge_sql("changed_at <= TIMESTAMP '2023-01-01 00:00:00'") + ") a FULL JOIN ("
+    + _merge_sql("changed_at <= TIMESTAMP '2024-01-01 00:00:00'") + ") b ON a.offense_id = b.offense_id WHERE "
+    + " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _COLUMNS)
+)
 OFFENSE_HISTORY_VERSIONS_SQL = (
     "SELECT offense_id, revision_id, change_type, changed_at AS valid_from, "
     "lead(changed_at) OVER w AS valid_to, (lead(changed_at) OVER w IS NULL AND change_type <> 'delete') AS is_current, "

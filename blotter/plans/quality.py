@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from blotter import schema as S
 from blotter.operators import validation as V
-from blotter.plans.sql_fragments import CLASSIFIED_CTE, FLAGGED_CTE, RAW_COLUMNS_SQL, WITH_OFFENSES
+from blotter.operators.recovery import recover_quarantined, store_ingest
+from blotter.plans.sql_fragments import CLASSIFIED_CTE, FLAGGED_CTE, OFFENSES_CTE, RAW_COLUMNS_SQL, WITH_OFFENSES
 from blotter.session import ensure_checkpoint_dir, new_scratch_path
 from blotter.sources import tables
 
@@ -97,7 +98,7 @@ def run_ingest(
     ).first()
     (
         V.loadable(classified)
-        .repartition("occurred_year", "occurred_month")
+        .hint("rebalance", F.col("occurred_year"), F.col("occurred_month"))
         .write.mode("overwrite")
         .partitionBy("occurred_year", "occurred_month")
         .parquet(offenses_path)
@@ -124,6 +125,14 @@ def ingest_offense_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_offense_table(spark, report.offenses_path)
 
 
+def recover_quarantined_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ingested extract, then move misspelled offenses from its quarantine to its offense table."""
+    raw, codes, neighborhoods = _inputs(spark, data_dir)
+    path = new_scratch_path(spark, "recovery")
+    store_ingest(raw, codes, neighborhoods, path)
+    return recover_quarantined(spark, path, codes, neighborhoods)
+
+
 # --- each report's result stated in SQL (DuckDB dialect), checked by the tests ---
 
 _RULES_SQL = ["bad_first_occurrence", "bad_reported_date", "code_mismatch", "unknown_neighborhood", "bad_location"]
@@ -140,6 +149,26 @@ QUARANTINE_OFFENSE_REPORTS_SQL = (
     + "FROM classified WHERE versions > 1 OR " + " OR ".join(_RULES_SQL)
 )
 INGEST_OFFENSE_REPORTS_SQL = WITH_OFFENSES + "SELECT * FROM offenses"
+
+
+def _slug_sql(column: str) -> str:
+    return f"regexp_replace(lower(regexp_replace({column}, '^\\s+|\\s+$', '', 'g')), '\\s+', '-', 'g')"
+
+
+_MENDED_SQL = {
+    "neighborhood_id": "CASE WHEN r.neighborhood_id NOT IN (SELECT neighborhood_id FROM neighborhoods) AND "
+    + _slug_sql("r.neighborhood_id") + " IN (SELECT neighborhood_id FROM neighborhoods) THEN "
+    + _slug_sql("r.neighborhood_id") + " ELSE r.neighborhood_id END AS neighborhood_id",
+    "offense_category_id": "CASE WHEN c.offense_type_id = r.offense_type_id AND (r.offense_category_id IS NULL OR "
+    + _slug_sql("r.offense_category_id") + " = c.offense_category_id) THEN c.offense_category_id ELSE r.offense_category_id END AS offense_category_id",
+}
+RECOVER_QUARANTINED_OFFENSES_SQL = (
+    "WITH mended AS (SELECT " + ", ".join(_MENDED_SQL.get(c, f"r.{c}") for c in RAW_COLUMNS_SQL.split(", "))
+    + " FROM offense_reports r LEFT JOIN offense_codes c ON r.offense_code = c.offense_code "
+    "AND r.offense_code_extension = c.offense_code_extension),\n"
+    + OFFENSES_CTE.replace("FROM offense_reports", "FROM mended")
+    + "\nSELECT * FROM offenses WHERE offense_id NOT IN (SELECT offense_id FROM (" + WITH_OFFENSES + "SELECT * FROM offenses))"
+)
 DEDUPE_OFFENSE_REPORTS_SQL = "SELECT DISTINCT * FROM offense_reports"
 _OTHER = [c for c in RAW_COLUMNS_SQL.split(", ") if c != "offense_id"]
 CONFLICTING_OFFENSE_ROWS_SQL = (

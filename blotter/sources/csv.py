@@ -76,15 +76,17 @@ def read_csv(
     return widen_numeric(df, widen_to) if widen_to is not None else df
 
 
-def write_csv(df: DataFrame, path: str, files: int = 1, mode: str = "error") -> str:
+def write_csv(df: DataFrame, path: str, files: int | None = 1, mode: str = "error") -> str:
     """Write ``df`` as ``files`` CSV part files with a header into a new folder.
 
+    With ``files=None`` every task writes its own file, which suits large tables.
+
     ``repartition`` (not ``coalesce``) keeps everything upstream of the write
     fully parallel; only the final write runs in ``files`` tasks.  With the
     default ``mode="error"`` the write fails when ``path`` already exists.
     """
     (
-        df.repartition(files)
+        (df.repartition(files) if files else df)
         .write.mode(mode)
         .options(**_COMMON, nullValue="")
         .option("quoteAll", "false")

@@ -12,14 +12,11 @@ restarted at any micro-batch boundary without losing or repeating rows:
   checkpoint); every micro-batch writes the complete, small result as a new
   snapshot folder named by batch id, so a replayed batch rewrites only its
   own folder.
-* ``start_ingest`` / ``start_revision_upsert`` -- ``foreachBatch`` merges
-  into a state table partitioned by ``offense_id`` bucket (a hash bucket, or
-  an id range with ``ids_per_bucket``).  A batch
-  rewrites only the buckets it touches (dynamic partition overwrite) from
-  the stored rows plus the new ones; the new bucket contents are
-  checkpointed first so a bucket is never read and overwritten by the same
-  job.  Re-running a batch recomputes the same buckets, so replays after a
-  failure are idempotent.
+* ``start_ingest`` / ``start_revision_upsert`` / ``start_current_timeline`` --
+  ``foreachBatch`` merges into a stored table of offense buckets (see
+  :mod:`blotter.sources.versions`).  A batch writes the buckets it touches
+  to new folders and switches to them in one step, so a batch killed midway
+  loses nothing, and running a batch again gives the same table.
 * ``start_late_report_drops`` -- hourly report counts with a lateness bound:
   a row whose time is older than the largest time seen in earlier batches
   minus the bound is written to a drops table instead of being counted.
@@ -32,12 +29,15 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter import schema as S
 from blotter.functions.timestamps import parse_time_text
 from blotter.operators import validation as V
-from blotter.session import ensure_checkpoint_dir
+from blotter.operators.live_timeline import update_timeline
+from blotter.operators.revisions import merge_into_table
+from blotter.sources.versions import Version, newest_version
 
 DEFAULT_BUCKETS = 64
 
@@ -96,53 +96,22 @@ def read_latest_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
     return snapshots.where(F.col("batch") == latest).drop("batch")
 
 
-# --- bucketed state tables --------------------------------------------------------
-
-
-def _with_bucket(df: DataFrame, buckets: int, ids_per_bucket: int | None = None) -> DataFrame:
-    """Add the state bucket of each offense.
-
-    By default a hash of ``offense_id`` spreads offenses evenly over
-    ``buckets``.  With ``ids_per_bucket`` the bucket is a range of ids
-    instead: when ids grow with report time, as in an append-mostly extract,
-    a micro-batch then touches only the newest buckets plus the few holding
-    late or conflicting rows.  A state table must keep one scheme for life.
-    """
-    if ids_per_bucket:
-        bucket = F.floor(F.col("offense_id") / F.lit(int(ids_per_bucket)))
-    else:
-        bucket = F.pmod(F.xxhash64("offense_id"), F.lit(buckets))
-    return df.withColumn("bucket", bucket.cast("bigint"))
-
-
-def _read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The stored rows, or None before the first write; any other failure ends the batch, which then runs again."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _stored_buckets(spark: SparkSession, path: str, schema, touched: list[int]) -> DataFrame:
-    stored = _read_if_exists(spark, path, schema)
-    return spark.createDataFrame([], schema) if stored is None else stored.where(F.col("bucket").isin(touched))
+# --- streaming ingest -----------------------------------------------------------------
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
+def _classified_schema() -> T.StructType:
+    """A distinct raw row with its classification."""
+    return T.StructType(
+        [
+            *S.RAW_SCHEMA.fields,
+            T.StructField("copies", T.LongType()),
+            T.StructField("versions", T.LongType()),
+            T.StructField("reasons", T.ArrayType(T.StringType())),
+            *(T.StructField(name, T.TimestampNTZType()) for name in V.PARSED_TIMES.values()),
+        ]
     )
 
 
-# --- streaming ingest -----------------------------------------------------------------
-
-
 def start_ingest(
     stream: DataFrame,
     codes: DataFrame,
@@ -155,35 +124,28 @@ def start_ingest(
 ) -> StreamingQuery:
     """Validate and load raw rows as they stream in.
 
-    The state table holds every distinct raw row seen so far with its
-    classification (``reasons``), partitioned by bucket; a micro-batch
-    reclassifies only the buckets it touches.  The offense table and the quarantine are
-    its two halves (see :func:`ingested_offenses`, :func:`ingested_quarantine`).
-    A conflicting version of an offense moves its earlier rows to the
-    quarantine when its bucket is recomputed.
+    The state holds every distinct raw row seen so far with its
+    classification (``reasons``); a micro-batch reclassifies only the buckets
+    it touches.  The offense table and the quarantine are its two halves (see
+    :func:`ingested_offenses`, :func:`ingested_quarantine`).  A conflicting
+    version of an offense moves its earlier rows to the quarantine when its
+    bucket is recomputed.  ``buckets`` and ``ids_per_bucket`` count for a new state only.
     """
     spark = stream.sparkSession
-    ensure_checkpoint_dir(spark)
-    empty = spark.createDataFrame([], S.RAW_SCHEMA)
-    state_schema = _with_bucket(V.classify(empty, codes, neighborhoods), buckets, ids_per_bucket).schema
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = _with_bucket(batch.select(*S.RAW_COLUMNS), buckets, ids_per_bucket).dropDuplicates()
-        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        # The classified rows hold every distinct raw row seen so far, so the
-        # touched buckets are reclassified from them plus the new rows.
-        stored = _stored_buckets(spark, f"{state_path}/classified", state_schema, touched)
-        rows = stored.select(*S.RAW_COLUMNS).unionByName(fresh.select(*S.RAW_COLUMNS))
-        classified = V.classify(rows, codes, neighborhoods)
-        _overwrite_buckets(_with_bucket(classified, buckets, ids_per_bucket).checkpoint(), f"{state_path}/classified")
+        version = newest_version(spark, state_path) or Version(state_path, buckets=buckets, ids_per_bucket=ids_per_bucket)
+        fresh = batch.select(*S.RAW_COLUMNS)
+        touched = version.touched(fresh)
+        if touched:
+            stored = version.read(spark, _classified_schema(), touched).select(*S.RAW_COLUMNS)
+            version.write(V.classify(stored.unionByName(fresh), codes, neighborhoods)).commit(spark)
 
     return _writer(stream, checkpoint, available_now).foreachBatch(merge).start()
 
 
 def _classified(spark: SparkSession, state_path: str) -> DataFrame:
-    return spark.read.parquet(f"{state_path}/classified").drop("bucket")
+    return newest_version(spark, state_path).read(spark, _classified_schema())
 
 
 def ingested_offenses(spark: SparkSession, state_path: str) -> DataFrame:
@@ -200,7 +162,7 @@ def publish_offenses(spark: SparkSession, state_path: str, offenses_path: str, q
     """Write the offense table (partitioned by year and month) and the quarantine."""
     (
         ingested_offenses(spark, state_path)
-        .repartition("occurred_year", "occurred_month")
+        .hint("rebalance", F.col("occurred_year"), F.col("occurred_month"))
         .write.mode("overwrite")
         .partitionBy("occurred_year", "occurred_month")
         .parquet(offenses_path)
@@ -208,89 +170,42 @@ def publish_offenses(spark: SparkSession, state_path: str, offenses_path: str, q
     ingested_quarantine(spark, state_path).write.mode("overwrite").parquet(quarantine_path)
 
 
-# --- streaming revision upsert -------------------------------------------------------------
-
-_STATE_COLUMNS = ["_src", "changed_at", "revision_id", "change_type", *S.RAW_COLUMNS]
-
-
-def _as_state(current: DataFrame) -> DataFrame:
-    """Offense rows as state rows: base rows rank below every revision."""
-    return current.select(
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-        F.lit(None).cast("bigint").alias("revision_id"),
-        F.lit(None).cast("string").alias("change_type"),
-        *[F.col(c) for c in S.RAW_COLUMNS],
-    )
-
-
-def _revisions_as_state(revisions: DataFrame) -> DataFrame:
-    return revisions.select(
-        F.lit(1).alias("_src"),
-        "changed_at",
-        "revision_id",
-        "change_type",
-        *[parse_time_text(c).alias(c) if c in S.TIME_COLUMNS else F.col(c) for c in S.RAW_COLUMNS],
-    )
+# --- streaming change feed -----------------------------------------------------------------
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    payload = [c for c in _STATE_COLUMNS if c != "offense_id"]
-    return rows.groupBy("offense_id").agg(F.max(F.struct(*payload)).alias("w")).select(
-        *[F.col("offense_id") if c == "offense_id" else F.col(f"w.{c}").alias(c) for c in _STATE_COLUMNS]
-    )
+def start_revision_upsert(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the table made by :func:`blotter.operators.revisions.create_offense_table` current.
 
+    An older or repeated revision never overwrites a newer one, and a late
+    update cannot revive a deleted offense.
+    """
 
-def init_upsert_state(
-    base: DataFrame, state_path: str, buckets: int = DEFAULT_BUCKETS, ids_per_bucket: int | None = None
-) -> None:
-    """Seed the upsert state with the ingested offense table."""
-    _with_bucket(_as_state(base), buckets, ids_per_bucket).repartition("bucket").write.mode("errorifexists").partitionBy(
-        "bucket"
-    ).parquet(state_path)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_into_table(batch, table_path)
 
+    return _writer(stream, checkpoint, available_now).foreachBatch(merge).start()
 
-def start_revision_upsert(
-    stream: DataFrame,
-    state_path: str,
-    checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
-    available_now: bool = True,
-    ids_per_bucket: int | None = None,
-) -> StreamingQuery:
-    """Apply the change feed as it streams in; the state keeps deletes as tombstones.
 
-    Per offense the state row with the greatest ``(source, changed_at,
-    revision_id)`` wins, so an older or repeated revision never overwrites a
-    newer one and a late update cannot revive a deleted offense.
-    """
-    spark = stream.sparkSession
-    ensure_checkpoint_dir(spark)
-    state_schema = spark.read.parquet(state_path).schema
+def start_current_timeline(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the timeline made by :func:`blotter.operators.live_timeline.create_timeline` current with the change feed."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = _with_bucket(_latest(_revisions_as_state(batch)), buckets, ids_per_bucket)
-        touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = _stored_buckets(spark, state_path, state_schema, touched)
-        merged = _with_bucket(
-            _latest(stored.drop("bucket").unionByName(fresh.drop("bucket"))), buckets, ids_per_bucket
-        )
-        _overwrite_buckets(merged.checkpoint(), state_path)
+        update_timeline(batch, path)
 
     return _writer(stream, checkpoint, available_now).foreachBatch(merge).start()
 
 
-def current_offenses(spark: SparkSession, state_path: str) -> DataFrame:
-    """Current offense table from upsert state: tombstones dropped, last revision kept."""
-    state = spark.read.parquet(state_path)
-    return state.where(F.coalesce(F.col("change_type"), F.lit("")) != "delete").select(
-        *S.RAW_COLUMNS, F.col("revision_id").alias("last_revision_id")
-    )
+# --- late report drops ---------------------------------------------------------------------
 
 
-# --- late report drops ---------------------------------------------------------------------
+def _read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The stored rows, or None before the first write; any other failure ends the batch, which then runs again."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def start_late_report_drops(

@@ -6,16 +6,22 @@ trip, or the stated error bound, on the small and odd table sets.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.operators import aggregates
 from blotter.operators import forecast as FC
 from blotter.operators import near_repeats as NR
 from blotter.operators import revisions as R
+from blotter.operators import recovery, spatial, views
+from blotter.operators.knox import knox_table
+from blotter.operators.victims import estimate_victims
 from blotter.plans import analysis, dashboard, files, history, profile, quality
 from blotter.sources import tables
 from tests.compare import duckdb_rows
@@ -59,6 +65,38 @@ def _brute_force_components(points):
     return degree, chains
 
 
+def test_knox_table_equals_brute_force(spark, data_dir):
+    offenses = quality.offense_table(spark, data_dir)
+    rows = offenses.where("geo_x IS NOT NULL AND geo_y IS NOT NULL AND NOT isnan(geo_x) AND NOT isnan(geo_y)").collect()
+    x, y = (np.array([row[c] for row in rows]) for c in ("geo_x", "geo_y"))
+    t = np.array([row.first_occurrence_date.timestamp() for row in rows])
+    incident = np.array([row.incident_id for row in rows])
+    i, j = np.triu_indices(len(rows), 1)
+    i, j = i[incident[i] != incident[j]], j[incident[i] != incident[j]]
+    distance = np.maximum(np.ceil(np.sqrt((x[i] - x[j]) ** 2 + (y[i] - y[j]) ** 2) / 328), 1)
+    gap = np.maximum(np.ceil(np.abs(t[i] - t[j]) / (48 * 3600)), 1)
+    found = analysis.knox_near_repeat_table(spark, data_dir).collect()
+    assert len(found) == 21
+    for row in found:
+        near, close = distance == row.distance_band, gap == row.time_band
+        assert row.observed == (near & close).sum()
+        assert row.expected == pytest.approx(near.sum() * close.sum() / len(i))
+
+
+def test_knox_table_with_a_busy_place(spark):
+    # Made-up offenses: thousands at one place and moment, some a band away, and one large incident.
+    rows = [(k, k, 1000.0, 1000.0, 0) for k in range(3000)] + [(k, k, 1328.0, 1000.0, 50) for k in range(3000, 3010)]
+    rows += [(k, 9999, 1000.0, 1000.0, 0) for k in range(4000, 6000)]
+    frame = spark.createDataFrame(rows, "offense_id long, incident_id long, geo_x double, geo_y double, h int")
+    frame = frame.withColumn("first_occurrence_date", F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, h)"))
+    found = {(row.distance_band, row.time_band): (row.observed, row.expected) for row in knox_table(frame).collect()}
+    here = 5000 * 4999 // 2 - 2000 * 1999 // 2
+    near = here + 45 + 5000 * 10
+    assert found[1, 1] == (here + 45, pytest.approx(near * (here + 45) / near))
+    assert found[1, 2][0] == 5000 * 10 and sum(n for n, _ in found.values()) == near
+    assert [tuple(row)[2:] for row in knox_table(frame.where("h < 0")).collect()] == [(0, 0.0)] * 21
+
+
 def test_near_repeats_match_brute_force(spark, data_dir):
     offenses = quality.offense_table(spark, data_dir)
     pts = [
@@ -232,3 +270,90 @@ def test_forecast_covers_the_whole_history(spark):
     assert [round(got["up", f"2022-{m:02d}-01"], 6) for m in (7, 8, 9)] == [31, 32, 33]
     one_month = FC.monthly_trend_forecast(df.where("neighborhood_id = 'old'")).collect()
     assert [r.forecast_offenses for r in one_month] == [1, 1, 1]
+
+
+def test_nearest_centroids_found_through_the_grid(spark, monkeypatch):
+    """More centroids than fit into an expression, unevenly spread, with points far from all of them."""
+    rng = np.random.default_rng(7)
+    centers = np.concatenate([rng.normal(0, 0.01, (5500, 2)), rng.normal(3, 1, (50, 2))]).round(6)
+    points = np.concatenate([rng.normal(0, 0.02, (200, 2)), rng.normal(3, 2, (50, 2)), [[80.0, -60.0]], centers[:5]])
+    rows = [(i, f"n{i:05d}", *map(float, c)) for i, c in enumerate(centers)]
+    rows += [(i, None, *map(float, p)) for i, p in enumerate(points, 10_000)]
+    frame = spark.createDataFrame(rows, "offense_id long, neighborhood_id string, geo_lon double, geo_lat double")
+    found = spatial.assign_nearest_centroid(frame).collect()
+    assert len(found) == len(points)
+    for row in found:
+        apart = np.sqrt(((centers - points[row.offense_id - 10_000]) ** 2).sum(axis=1))
+        assert row.distance_deg == pytest.approx(apart.min(), abs=1e-12)
+        assert apart[int(row.neighborhood_id[1:])] == pytest.approx(apart.min(), abs=1e-12)
+
+
+def test_crosstab_has_no_limit_of_values(spark):
+    usual = spark.conf.get("spark.sql.pivotMaxValues")
+    spark.conf.set("spark.sql.pivotMaxValues", "5")
+    try:
+        frame = spark.range(50).selectExpr("'a' AS offense_category_id", "concat('n', id) AS neighborhood_id")
+        assert aggregates.crosstab(frame).first()[1:] == (1,) * 50
+    finally:
+        spark.conf.set("spark.sql.pivotMaxValues", usual)
+
+
+def test_estimated_victims_beat_the_mean_and_ignore_held_out_counts(spark, data_dir):
+    offenses = quality.offense_table(spark, data_dir).select("offense_id", "incident_id", "offense_type_id", "offense_category_id", "victim_count").checkpoint()
+    held_out = F.coalesce(F.col("victim_count").isNotNull() & (F.col("incident_id") % 5 == 0), F.lit(False))
+    found = {row.offense_id: (row.held_out, row.estimated_victims) for row in analysis.estimate_missing_victims(spark, data_dir).collect()}
+    rows = offenses.withColumn("test", held_out).collect()
+    assert set(found) == {row.offense_id for row in rows if row.test or row.victim_count is None}
+    mean = np.mean([row.victim_count for row in rows if row.victim_count is not None and not row.test])
+    own = [(found[row.offense_id][1], row.victim_count) for row in rows if row.test]
+    assert all(found[row.offense_id][0] == row.test for row in rows if row.offense_id in found)
+    if os.path.basename(data_dir) == "sf0.001":
+        assert np.mean([(a - b) ** 2 for a, b in own]) <= 0.95 * np.mean([(mean - b) ** 2 for _, b in own])
+    # Other held-out counts change no estimate.
+    changed = offenses.withColumn("victim_count", F.when(held_out, 999).otherwise(F.col("victim_count")))
+    again = estimate_victims(changed, F.col("incident_id") % 5 == 0).collect()
+    assert {row.offense_id: (row.held_out, row.estimated_victims) for row in again} == found
+
+
+def test_victims_are_estimated_without_any_known_count(spark):
+    frame = spark.createDataFrame([(1, None, None, None)], "offense_id long, offense_type_id string, offense_category_id string, victim_count int")
+    assert [tuple(row) for row in estimate_victims(frame, F.lit(True)).collect()] == [(1, False, 0.0)]
+
+
+def test_recovery_moves_offenses_once(spark, data_dir, tmp_path):
+    raw, codes, neighborhoods = (read(spark, data_dir) for read in (tables.offense_reports, tables.offense_codes, tables.neighborhoods))
+    path = str(tmp_path / "table")
+    recovery.store_ingest(raw, codes, neighborhoods, path)
+    offenses, quarantine = (read(spark, path).collect() for read in (recovery.stored_offenses, recovery.stored_quarantine))
+    recovered = recovery.recover_quarantined(spark, path, codes, neighborhoods).collect()
+    assert recovered and recovery.recover_quarantined(spark, path, codes, neighborhoods).count() == 0
+    ids = {row.offense_id for row in recovered}
+    text = lambda rows: sorted(map(str, rows))
+    assert text(recovery.stored_offenses(spark, path).collect()) == text([*offenses, *recovered])
+    assert text(recovery.stored_quarantine(spark, path).collect()) == text(row for row in quarantine if row.offense_id not in ids)
+
+
+def test_exported_changes_bring_a_copy_up_to_date(spark, data_dir):
+    start, end = dt.datetime(2022, 5, 1), dt.datetime(2023, 2, 1)
+    before, after = (history.offenses_as_of(spark, data_dir, moment).drop("last_revision_id") for moment in (start, end))
+    for a, b, first, last in ((start, end, before, after), (end, start, after, before)):
+        changes = history.export_offense_changes(spark, data_dir, a, b).checkpoint()
+        assert changes.count() == changes.select("offense_id").distinct().count() > 0
+        brought = first.join(changes, "offense_id", "left_anti").select(*last.columns)
+        brought = brought.unionByName(changes.where("change_type <> 'delete'").drop("change_type"))
+        assert brought.exceptAll(last).isEmpty() and last.exceptAll(brought).isEmpty()
+    assert history.export_offense_changes(spark, data_dir, start, start).isEmpty()
+
+
+def test_stored_views_are_replaced_and_read_by_name(spark, small_dir, tmp_path):
+    path, cleaned = str(tmp_path / "views"), dashboard.cleaned(spark, small_dir)
+    views.publish_views(cleaned, path)
+    size = cleaned.count()
+    for name in views.VIEWS:
+        view = views.read_view(spark, path, name)
+        assert view.agg(F.sum("crimes")).first()[0] == size
+        assert [row[0] for row in view.select("view").distinct().collect()] == [name]
+    views.publish_views(cleaned.where("victim_count = 1"), path)
+    assert views.read_view(spark, path, "victim_count").select("num_victims").collect() == [(1,)]
+    views.publish_views(cleaned.limit(0), path)
+    assert views.read_view(spark, path).isEmpty()

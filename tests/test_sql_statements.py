@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import pytest
 
-from blotter.plans import analysis, dashboard, history, profile, quality
+from blotter.plans import analysis, dashboard, files, history, profile, quality
 from tests.compare import assert_same_rows
 
-MODULES = (dashboard, profile, quality, history, analysis)
+MODULES = (dashboard, profile, quality, history, analysis, files)
 
 
 def _cases():

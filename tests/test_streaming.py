@@ -1,37 +1,40 @@
 """Streaming jobs equal their batch forms on the odd table set, across a restart.
 
-The test lands a table as ordered Parquet files in two waves; the job runs
+The tests land a table as ordered Parquet files in two waves; the job runs
 to completion on the first wave, stops, and resumes from its checkpoint on
 the second.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.timestamps import parse_time_text
+from blotter.operators import live_timeline, revisions
 from blotter.plans import history, quality
 from blotter.sources import tables
+from blotter.sources.versions import Version
 from blotter.streaming import jobs as J
 from blotter.streaming.sources import report_stream, revision_stream
 
 CHUNKS = 6
 
 
-def _land(table_file: str, folder: str, first: int, last: int) -> None:
-    os.makedirs(folder, exist_ok=True)
+def _run_in_two_waves(table_file: str, landing: str, start, chunks: int = CHUNKS) -> None:
     table = pq.read_table(table_file)
-    size = -(-table.num_rows // CHUNKS)
-    for i in range(first, last):
-        pq.write_table(table.slice(i * size, size), os.path.join(folder, f"part-{i:05d}.parquet"))
-
-
-def _run_in_two_waves(table_file: str, landing: str, start) -> None:
-    for first, last in ((0, CHUNKS // 2), (CHUNKS // 2, CHUNKS)):
-        _land(table_file, landing, first, last)
+    size = -(-table.num_rows // chunks)
+    os.makedirs(landing)
+    for wave in (range(chunks // 2), range(chunks // 2, chunks)):
+        for i in wave:
+            target = os.path.join(landing, f"part-{i:05d}.parquet")
+            pq.write_table(table.slice(i * size, size), target)
+            os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))  # files are read by age
         start().awaitTermination()
 
 
@@ -61,15 +64,74 @@ def test_stream_dedupe_and_totals(spark, odd_dir, tmp_path):
     assert _same(J.read_latest_snapshot(spark, str(tmp_path / "totals")), want)
 
 
+def test_stream_revision_upsert_equals_merge(spark, odd_dir, tmp_path):
+    table, landing = str(tmp_path / "table"), str(tmp_path / "landing")
+    revisions.create_offense_table(quality.offense_table(spark, odd_dir), table)
+    start = lambda: J.start_revision_upsert(revision_stream(spark, landing), table, str(tmp_path / "ck"))
+    _run_in_two_waves(tables.table_path(odd_dir, "offense_revisions"), landing, start)
+    assert _same(revisions.read_offense_table(spark, table), history.merge_offense_revisions(spark, odd_dir))
+
+
 @pytest.mark.parametrize("ids_per_bucket", [None, 10**12])
-def test_stream_revision_upsert_equals_merge(spark, odd_dir, tmp_path, ids_per_bucket):
+def test_stream_ingest_equals_batch(spark, odd_dir, tmp_path, ids_per_bucket):
     state, landing = str(tmp_path / "state"), str(tmp_path / "landing")
-    J.init_upsert_state(quality.offense_table(spark, odd_dir), state, ids_per_bucket=ids_per_bucket)
+    codes, neighborhoods = tables.offense_codes(spark, odd_dir), tables.neighborhoods(spark, odd_dir)
+    start = lambda: J.start_ingest(
+        report_stream(spark, landing), codes, neighborhoods, state, str(tmp_path / "ck"), buckets=4, ids_per_bucket=ids_per_bucket
+    )
+    _run_in_two_waves(tables.table_path(odd_dir, "offense_reports"), landing, start, chunks=4)
+    assert _same(J.ingested_offenses(spark, state), quality.offense_table(spark, odd_dir))
+    assert _same(J.ingested_quarantine(spark, state), quality.quarantine_offense_reports(spark, odd_dir))
+
+
+def _timeline_of(offenses):
+    month = F.to_date(F.date_trunc("month", "first_occurrence_date")).alias("date_month")
+    return offenses.groupBy(month, "neighborhood_id").agg(
+        F.count("*").alias("offenses"), F.sum("victim_count").alias("victims")
+    )
 
-    def start():
-        return J.start_revision_upsert(
-            revision_stream(spark, landing), state, str(tmp_path / "ck"), ids_per_bucket=ids_per_bucket
-        )
 
+def test_stream_timeline_equals_a_count_of_the_merged_table(spark, odd_dir, tmp_path):
+    path, landing = str(tmp_path / "timeline"), str(tmp_path / "landing")
+    live_timeline.create_timeline(quality.offense_table(spark, odd_dir), path)
+    start = lambda: J.start_current_timeline(revision_stream(spark, landing), path, str(tmp_path / "ck"))
     _run_in_two_waves(tables.table_path(odd_dir, "offense_revisions"), landing, start)
-    assert _same(J.current_offenses(spark, state), history.merge_offense_revisions(spark, odd_dir))
+    assert _same(live_timeline.read_timeline(spark, path), _timeline_of(history.merge_offense_revisions(spark, odd_dir)))
+
+
+def test_timeline_after_any_order_of_parts_and_a_lost_batch(spark, small_dir, tmp_path, monkeypatch):
+    base, feed = quality.offense_table(spark, small_dir).checkpoint(), tables.offense_revisions(spark, small_dir)
+    path = str(tmp_path / "timeline")
+    live_timeline.create_timeline(base, path)
+    assert _same(live_timeline.read_timeline(spark, path), _timeline_of(base))
+    parts = [feed.where(F.pmod(F.xxhash64("revision_id"), F.lit(3)) == k) for k in range(3)]
+    order = [0, 1, 2, 1]
+    random.Random(4).shuffle(order)
+    for k in order:
+        before = live_timeline.read_timeline(spark, path).collect()
+
+        def killed(self, spark):
+            raise RuntimeError("killed midway")
+
+        with monkeypatch.context() as broken:
+            broken.setattr(Version, "commit", killed)
+            with pytest.raises(RuntimeError, match="killed midway"):
+                live_timeline.update_timeline(parts[k], path)
+        assert sorted(map(str, live_timeline.read_timeline(spark, path).collect())) == sorted(map(str, before))
+        live_timeline.update_timeline(parts[k], path)
+    assert _same(live_timeline.read_timeline(spark, path), _timeline_of(revisions.apply_revisions(base, feed)))
+
+
+def test_late_reports_are_dropped_by_the_rule(spark, small_dir, tmp_path):
+    landing, out, chunks = str(tmp_path / "landing"), str(tmp_path / "out"), 12
+    start = lambda: J.start_late_report_drops(report_stream(spark, landing), out, str(tmp_path / "ck"), dt.timedelta(days=2))
+    raw_file = tables.table_path(small_dir, "offense_reports")
+    _run_in_two_waves(raw_file, landing, start, chunks)
+    times = [row[0] for row in spark.read.parquet(raw_file).coalesce(1).select(parse_time_text("reported_date")).collect()]
+    size, seen, drops = -(-len(times) // chunks), None, 0
+    for i in range(0, len(times), size):
+        part = [t for t in times[i : i + size] if t]
+        drops += sum(seen is not None and t < seen - dt.timedelta(days=2) for t in part)
+        seen = max([*part, *([seen] if seen else [])])
+    assert J.dropped_reports(spark, out).count() == drops > 0
+    assert J.hourly_report_counts(spark, out).agg(F.sum("reports")).first()[0] + drops == len(times)
