@@ -46,7 +46,8 @@ class _PartIds(dict):
         self.letters = dict(enumerate(_byte_letters()))
 
     def merged(self, part: str) -> bytes:
-        coded = part.encode().decode("latin-1").translate(self.letters)
+        # Printable ASCII signs stand for themselves, but for the space.
+        coded = part.replace(" ", "Ġ") if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
         return array("I", [token.id for token in self.tokenize(coded)]).tobytes()
 
     def __missing__(self, part: str) -> bytes:
@@ -82,6 +83,8 @@ class WordIds(dict):
 
     def _joined(self, lead: str, word: str) -> bytes:
         """Ids of a word behind ``lead``; Latin-1 letters need no Unicode rule but lower case."""
+        if word.isascii() and word.isalpha():
+            return self.parts.merged(lead + (word.lower() if self.lower else word))
         if not word.isprintable() or not (word.isascii() or max(word) < "Ā"):
             return self.whole(lead + word)
         if self.lower:

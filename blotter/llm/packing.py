@@ -6,12 +6,14 @@ Documents are range-sorted by key, so that similar ones are neighbours, and
 laid end to end; the line of tokens is cut every ``length`` tokens.  Only the
 last sequence can need padding.
 
-Rows are range-partitioned by key and id, so a large group of equal texts
-spreads over as many tasks as it needs.
+Rows are dealt out by ranges of key and id, so a large group of equal texts
+spreads over as many tasks as it needs.  The ranges come from a sample, so that
+only its keys are worked out twice.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,9 @@ from blotter.llm.hilbert import hilbert_keys
 from blotter.llm.token_files import with_totals_before
 from blotter.session import new_scratch_path
 
+# Sampled rows for each range of the curve.
+SAMPLED = 20
+
 DIMENSIONS = 3
 BITS = 20
 
@@ -68,10 +73,20 @@ def pack_documents(
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     end = np.array([end_id], "<u4").tobytes()
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch.slice(k, 200) for batch in batches for k in range(0, batch.num_rows, 200)):
-            keys = pa.array(curve_keys(batch["text"]))
-            yield pa.RecordBatch.from_arrays([keys, batch["doc_id"], batch["text"]], ["key", "doc_id", "text"])
+    def place(key: int, doc_id: int | None) -> tuple[int, int]:
+        return key, -(1 << 63) if doc_id is None else doc_id
+
+    def keyed(bounds: list[tuple[int, int]]):
+        """Adds each row's key and the number of its range between ``bounds``."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (batch.slice(k, 200) for batch in batches for k in range(0, batch.num_rows, 200)):
+                keys = curve_keys(batch["text"])
+                ranges = [bisect_right(bounds, place(*row)) for row in zip(keys.tolist(), batch["doc_id"].to_pylist())]
+                columns = [pa.array(ranges, pa.int32()), pa.array(keys), batch["doc_id"], batch["text"]]
+                yield pa.RecordBatch.from_arrays(columns, ["range", "key", "doc_id", "text"])
+
+        return run
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
@@ -87,7 +102,13 @@ def pack_documents(
             yield pa.RecordBatch.from_arrays(columns, ["part", "first", "doc_id", "doc_tokens", "ids"])
 
     schema = "part int, first long, doc_id long, doc_tokens long, ids binary"
-    line = rows.mapInArrow(keyed, "key long, doc_id long, text string").repartitionByRange("key", "doc_id")
+    kinds = "range int, key long, doc_id long, text string"
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    every = max(1, rows.count() // (SAMPLED * ranges))
+    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).mapInArrow(keyed([]), kinds).select("key", "doc_id")
+    found = sorted(place(*row) for row in sample.collect())
+    bounds = [found[len(found) * k // ranges] for k in range(1, ranges)] if found else []
+    line = rows.mapInArrow(keyed(bounds), kinds).repartitionById(ranges, "range").select("key", "doc_id", "text")
     line.sortWithinPartitions("key", "doc_id").mapInArrow(encoded, schema).write.parquet(path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

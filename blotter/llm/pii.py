@@ -8,11 +8,12 @@ phone numbers count only with a score of ``LEAST_SCORE`` or more.
 Positions come from splitting a text at a pattern: the lengths of the pieces
 and matches before a match add up to its start.  Patterns are possessive and
 anchored to the start of a run, so long runs of one kind of character take
-linear time.
+linear time.  Spans are gathered in chunks, as adding to a long array copies it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,10 @@ LEAST_SCORE = 0.6
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
 
 
+# Spans gathered, or masked, at a time.
+CHUNK_SPANS = 128
+
+
 @dataclass(frozen=True)
 class Kind:
     name: str
@@ -65,6 +70,17 @@ BASIC_KINDS = [kind.name for kind in KINDS[:4]]
 _SPANS = "array<struct<kind:string,start:bigint,end:bigint,found:string,score:double>>"
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _in_chunks(items: Column) -> Column:
+    """An array cut into arrays of ``CHUNK_SPANS`` items."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK_SPANS))
+    return F.transform(starts, lambda start: F.slice(items, start, CHUNK_SPANS))
+
+
 def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
@@ -101,7 +117,7 @@ def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind, in order."""
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     pieces = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), hits.alias("hit"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("spans"))
+    none = F.array().cast(_SPANS)
 
     def step(done: Column, piece: Column) -> Column:
         gap, hit = piece["gap"], piece["hit"]
@@ -115,7 +131,12 @@ def _spans(text: Column, kind: Kind) -> Column:
             keep &= score >= LEAST_SCORE
         return F.struct(end.alias("at"), F.when(keep, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    located = F.aggregate(pieces, start, step)["spans"]
+    def gather(done: Column, chunk: Column) -> Column:
+        add = lambda own: F.struct(own["at"].alias("at"), F.array_append(done["spans"], own["spans"]).alias("spans"))
+        return F.aggregate(chunk, F.struct(done["at"].alias("at"), none.alias("spans")), step, add)
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{_SPANS}>").alias("spans"))
+    located = F.flatten(F.aggregate(_let(pieces, _in_chunks), start, gather)["spans"])
     likely = F.contains(text, F.lit(kind.hint)) if kind.hint else F.lit(True)
     return F.when(likely & text.rlike(kind.pattern), located).otherwise(F.array().cast(_SPANS))
 
@@ -126,8 +147,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str =
     ``start`` and ``end`` count code points; spans are ordered by kind, then
     start.  A null or empty text has none.  All columns and rows stay.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    return docs.withColumn(spans_col, F.concat(*[_spans(text, kind) for kind in KINDS]))
+    return docs.withColumn(spans_col, _all_spans(F.col(text_col)))
+
+
+def _all_spans(text: Column) -> Column:
+    text = F.coalesce(text, F.lit(""))
+    return F.concat(*[_spans(text, kind) for kind in KINDS])
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -135,15 +160,31 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     Spans may overlap; each stretch of overlapping spans gets the kind of its first.
     """
-    found = find_personal_data(docs, text_col, "_spans")
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
     text = F.col(text_col)
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
+    part = lambda own, start, end: F.substr(own, (start + 1).cast("int"), (end - start).cast("int"))
+
+    def mask_chunk(done: Column, chunk: Column) -> Column:
+        """Masks the text from where the last chunk ended up to this chunk's last span."""
+        base = done["at"]
+
+        def masked(own: Column) -> Column:
+            """The state after this chunk, whose stretch of text is ``own``."""
+
+            def step(now: Column, span: Column) -> Column:
+                out = F.concat(now["out"], part(own, now["at"] - base, span["start"] - base), F.lit("<"), span["kind"], F.lit(">"))
+                out = F.when(span["start"] >= now["at"], out).otherwise(now["out"])
+                return F.struct(F.greatest(now["at"], span["end"]).alias("at"), out.alias("out"))
+
+            add = lambda now: F.struct(now["at"].alias("at"), F.array_append(done["out"], now["out"]).alias("out"))
+            return F.aggregate(chunk, F.struct(base.alias("at"), F.lit("").alias("out")), step, add)
+
+        reached = part(text, base, F.greatest(F.element_at(chunk, -1)["start"], base))
+        return _let(reached, masked)
 
-    def step(done: Column, span: Column) -> Column:
-        kept = F.substr(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        out = F.when(span["start"] >= done["at"], F.concat(done["out"], kept, F.lit("<"), span["kind"], F.lit(">"))).otherwise(done["out"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("out"))
+    def mask(spans: Column) -> Column:
+        ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+        begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("out"))
+        whole = lambda done: F.concat(F.array_join(done["out"], ""), F.substr(text, (done["at"] + 1).cast("int")))
+        return F.when(F.size(spans) > 0, F.aggregate(_let(ordered, _in_chunks), begin, mask_chunk, whole)).otherwise(text)
 
-    masked = F.aggregate(ordered, begin, step, lambda done: F.concat(done["out"], F.substr(text, (done["at"] + 1).cast("int"))))
-    return found.withColumn(text_col, F.when(F.size("_spans") > 0, masked).otherwise(text)).drop("_spans")
+    return docs.withColumn(text_col, _let(_all_spans(text), mask))

@@ -30,16 +30,20 @@ BUNDLE_BYTES = 1 << 20
 # Different surroundings of one anchor that a bundle may hold.
 MOST_SURROUNDINGS = 4000
 
+# An anchor that recurs from one string to the next, as in a run of one character, is taken once for so many string lengths.
+MERGED_LENGTHS = 16
+
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(hashes, starts, ends)``: anchors, and the stretch of the strings of ``length`` bytes that each serves.
+def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(hashes, starts, ends, recurs)``: anchors, and the stretch of the strings of ``length`` bytes that each serves.
 
-    Every string has one anchor, so it lies in one stretch only.
+    Every string has one anchor, so it lies in one stretch only.  ``recurs`` tells
+    whether a stretch stands for several equal anchors in a row, and so may repeat within itself.
     """
     if len(data) < length:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)
     hashes = data.astype(np.uint64) + np.uint64(1)
     span = 1
     while span < GRAM:
@@ -54,7 +58,13 @@ def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray,
         lowest = np.minimum(lowest[:-step], lowest[step:])
         span += step
     places, starts, counts = np.unique(lowest & np.uint64(0xFFFFFFFF), return_index=True, return_counts=True)
-    return hashes[places.astype(np.int64)].view(np.int64), starts, starts + counts - 1 + length
+    found = hashes[places.astype(np.int64)].view(np.int64)
+    run = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    since = starts - np.repeat(starts[run], np.diff(np.append(run, len(found))))
+    block = since // (MERGED_LENGTHS * length)
+    first = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (block[1:] != block[:-1])]))
+    last = np.append(first[1:], len(found)) - 1
+    return found[first], starts[first], (starts + counts)[last] - 1 + length, last > first
 
 
 def _runs(covered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,14 +109,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 found = find_anchors(np.frombuffer(text.as_py(), np.uint8), length)
                 if len(found[0]):
-                    yield pa.RecordBatch.from_arrays([pa.array([doc_id]), *(pa.array([x]) for x in found)], ["doc_id", "anchors", "starts", "ends"])
+                    yield pa.RecordBatch.from_arrays([pa.array([doc_id]), *(pa.array([x]) for x in found)], ["doc_id", "anchors", "starts", "ends", "recurs"])
 
-    schema = "doc_id long, anchors array<long>, starts array<long>, ends array<long>"
+    schema = "doc_id long, anchors array<long>, starts array<long>, ends array<long>, recurs array<boolean>"
     named.mapInArrow(anchors, schema).write.parquet(f"{path}/anchors")
     found = spark.read.schema(schema).parquet(f"{path}/anchors")
-    found = found.select("doc_id", F.explode(F.arrays_zip("anchors", "starts", "ends")).alias("at")).select("doc_id", "at.*")
-    twice = found.groupBy("anchors").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchors")
-    wanted = found.join(twice, "anchors").groupBy("doc_id").agg(F.collect_list(F.struct("anchors", "starts", "ends")).alias("wanted"))
+    found = found.select("doc_id", F.explode(F.arrays_zip("anchors", "starts", "ends", "recurs")).alias("at")).select("doc_id", "at.*")
+    twice = found.groupBy("anchors").agg(F.count(F.lit(1)).alias("n"), F.max("recurs").alias("recurs")).where("n > 1 OR recurs").select("anchors")
+    wanted = found.join(twice, "anchors").groupBy("doc_id").agg(F.collect_list(F.struct("anchors", "starts", "ends", "recurs")).alias("wanted"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,19 +128,20 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
                     region = text[start : item["ends"]]
                     digest = xxhash.xxh3_128_digest(region)
                     key = item["anchors"], digest
-                    out.append((*key, doc_id, start, len(region), None if key in seen else region))
+                    out.append((*key, doc_id, start, len(region), item["recurs"], None if key in seen else region))
                     seen.add(key)
             if out:
-                columns = [pa.array(x, t) for x, t in zip(zip(*out), [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary()])]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "doc_id", "start", "size", "region"])
+                columns = [pa.array(x, t) for x, t in zip(zip(*out), [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()])]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "digest", "doc_id", "start", "size", "recurs", "region"])
 
-    schema = "anchor long, digest binary, doc_id long, start long, size long, region binary"
+    schema = "anchor long, digest binary, doc_id long, start long, size long, recurs boolean, region binary"
     named.join(wanted, "doc_id").mapInArrow(surroundings, schema).write.parquet(f"{path}/regions")
     regions = spark.read.schema(schema).parquet(f"{path}/regions")
 
     # Surroundings that occur twice are repeats from end to end; one of each is compared with the others.
-    kinds = regions.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("n"), F.max("region").alias("region"))
-    crowds = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    kinds = regions.groupBy("anchor", "digest").agg(F.max("recurs").alias("recurs"), F.max("region").alias("region"))
+    crowds = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.max("recurs").alias("recurs"))
+    crowds = crowds.where("kinds > 1 OR recurs").select("anchor", "kinds")
     kinds = kinds.join(crowds, "anchor")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

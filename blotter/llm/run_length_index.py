@@ -22,19 +22,27 @@ def _words(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def _suffix_order(words: np.ndarray) -> np.ndarray:
-    """Suffixes in order, by doubling the sorted length until none are equal."""
+    """Suffixes in order, by doubling the sorted length; each round sorts only those still equal to another."""
     n, length = len(words), 8
-    order = np.argsort(words, kind="stable")
-    key = words
+    order = np.argsort(words)
+    key = words[order]
+    rank = np.empty(n, np.int64)
+    tied = np.arange(n)  # places in ``order`` whose suffixes are not told apart yet
     while True:
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], key[order][1:] != key[order][:-1]]))
-        if rank[order[-1]] == n - 1:
+        # A suffix's rank is the first place of those equal to it.
+        first = np.concatenate([[True], key[1:] != key[:-1]])
+        starts = tied[np.flatnonzero(first)]
+        group = np.cumsum(first) - 1
+        rank[order[tied]] = starts[group]
+        open_places = np.bincount(group)[group] > 1
+        tied, group = tied[open_places], group[open_places]
+        if not len(tied):
             return order
-        later = np.zeros(n, np.int64)
-        later[: max(0, n - length)] = rank[length:] + 1
-        key = rank * (n + 1) + later
-        order = np.argsort(key, kind="stable")
+        suffixes = order[tied]
+        later = suffixes + length
+        key = np.where(later < n, rank[np.minimum(later, n - 1)] + 1, 0) + group * (n + 1)
+        again = np.argsort(key)
+        order[tied], key = suffixes[again], key[again]
         length *= 2
 
 
@@ -71,7 +79,7 @@ def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarr
         match[live[~same]] += np.where(inside[~same], equal, 0)
         match[live[same]] += 8
         live = live[same]
-        live = live[match[live] < 2 * length]
+        live = live[a[live] + match[live] < ends[a[live]]]
 
     reach = np.zeros(n, np.int64)
     reach[a] = np.minimum(a + match, ends[a])

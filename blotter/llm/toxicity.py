@@ -34,8 +34,8 @@ SWAPPED, INSERTED = 0.5, 0.5
 # Labelled texts of each class that the lexicon is learned from, at most; chosen by a hash of the id.
 TRAINING_TEXTS = 3000
 
-# Shortest and longest beginning of a word that can enter the lexicon.
-SHORTEST, LONGEST = 4, 10
+# Shortest and longest beginning of a word that can enter the lexicon; shorter words enter whole.
+SHORTEST, LONGEST, SHORTEST_WORD = 4, 10, 3
 
 # Toxic texts that a beginning must explain to enter the lexicon, and its least precision there.
 LEAST_TEXTS, LEAST_PRECISION = 3, 0.99
@@ -44,6 +44,8 @@ LEAST_TEXTS, LEAST_PRECISION = 3, 0.99
 COMMON_TEXTS, COMMON_SHARE = 10, 0.05
 
 _DRAWN_OUT = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"(.)\1")
+_GAPS = re.compile(r"[^\w@$|(+*!]+")
 _EDGES = re.compile(r"^[^\w@$|(+*!]*|[\W_]*$")
 _SYMBOLS = 32
 
@@ -100,6 +102,15 @@ class Restorer:
             return self.decode(core) if _DRAWN_OUT.search(core) else core.lower()
         return self.decode(core) if any(map(str.isalpha, core)) else ""
 
+    def readings(self, word: str) -> list[str]:
+        """The restored word, the words that signs inside it may set apart, and all of them without doubled letters."""
+        found = [self.restore(word)]
+        if not word.isalpha():
+            parts = _GAPS.split(word)
+            if len(parts) > 1:
+                found += [self.restore(part) for part in parts if len(part) >= SHORTEST_WORD]
+        return found + [_DOUBLED.sub(r"\1", own) for own in found if _DOUBLED.search(own)]
+
     def decode(self, word: str, gap: str = "") -> str:
         """Viterbi path through the lattice of ``word``; ``gap`` characters may also end a word."""
         word = word.lower()
@@ -144,10 +155,12 @@ class Restorer:
         return found
 
     def words(self, text: str) -> set[str]:
-        return {self.restore(word) for word in set(text.replace("\n", " ").split(" "))} | {*self.spaced_words(text)}
+        return {own for word in set(text.replace("\n", " ").split(" ")) for own in self.readings(word)} | {*self.spaced_words(text)}
 
 
 def _beginnings(word: str) -> Iterable[str]:
+    if SHORTEST_WORD <= len(word) < SHORTEST:
+        return (word + " ",)
     return (word[:n] for n in range(SHORTEST, min(LONGEST, len(word)) + 1))
 
 
@@ -196,8 +209,8 @@ class TextScorer:
         return min((math.log1p(-self.chances[s]) for s in _beginnings(word) if s in self.chances), default=0.0)
 
     def _score_words(self, words: list[str]) -> np.ndarray:
-        restore, doubt = self.restorer.restore, self._doubt
-        return np.array([(doubt(restore(word)), len(word) == 1) for word in words])
+        readings, doubt = self.restorer.readings, self._doubt
+        return np.array([(min(map(doubt, readings(word))), len(word) == 1) for word in words])
 
     def score(self, texts: list[str]) -> np.ndarray:
         doubts, singles = self.table.sums(texts).T

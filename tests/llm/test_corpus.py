@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from blotter.llm import (
     decontamination,
@@ -20,6 +21,7 @@ from blotter.llm import (
     neighbours,
     packing,
     pii,
+    queries,
     repeats,
     simple8b,
     token_counts,
@@ -48,22 +50,27 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, spans string, part int")
 
 
+@pytest.fixture(scope="module")
+def data_root():
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="module")
 def empty(docs):
     return docs.where("doc_id < 0")
 
 
+STORES: dict = {}
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.sampled_from("aé Z'st\n\t.,12 ß日\0"), max_size=30))
 def test_word_ids_equal_the_tokenizer(text):
     for path in (BYTE_LEVEL, WORD_LEVEL):
-        ids = STORES.setdefault(path, WordIds(path))
+        ids = STORES[path] = STORES.get(path) or WordIds(path)
         assert ids.encode(text) == ids.whole(text)
 
 
-STORES: dict = {}
-
-
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 3), st.integers(0, 50_000), st.integers(0, 2**64 - 1)), max_size=400))
 def test_simple8b_round_trip(values):
@@ -191,6 +198,35 @@ def test_repeats_equal_brute_force(docs, empty):
     assert repeats.remove_repeats(empty, length).count() == 0
 
 
+def repeated_bytes(texts: list[bytes], length: int) -> list[set[int]]:
+    """For each text, the places covered by a string that also starts elsewhere."""
+    counts: dict = {}
+    for text in texts:
+        for i in range(len(text) - length + 1):
+            counts[text[i : i + length]] = counts.get(text[i : i + length], 0) + 1
+    return [{k for i in range(len(text) - length + 1) if counts[text[i : i + length]] > 1 for k in range(i, i + length)} for text in texts]
+
+
+@pytest.mark.parametrize("most", [4000, 1])
+def test_repeats_of_periodic_texts_equal_brute_force(spark, monkeypatch, most):
+    monkeypatch.setattr(repeats, "MOST_SURROUNDINGS", most)
+    rng = np.random.default_rng(11)
+    letters = lambda n: bytes(rng.integers(97, 123, n).astype(np.uint8))
+    base, unit = letters(300), letters(37)
+    # Made-up texts: runs of one letter, periods of two and 37 bytes, alone, between other text, and once just too short.
+    texts = [b"x" * 50, b"x" * 51 + base[:60], b"y" * 3000, letters(40) + b"ab" * 700 + letters(90), unit * 2 + unit[:12], unit * 40, base, letters(9) + base[100:190], b"z" * 50]
+    frame = spark.createDataFrame([(i, text.decode()) for i, text in enumerate(texts)], "doc_id long, text string")
+    expected = repeated_bytes(texts, 50)
+    for row in repeats.remove_repeats(frame, 50).collect():
+        assert {k for span in row.removed for k in range(span.start, span.end)} == expected[row.doc_id], row.doc_id
+
+
+def test_a_long_run_of_one_letter_is_one_repeat(spark):
+    frame = spark.createDataFrame([(1, 10_000_000)], "doc_id long, n int").select("doc_id", F.expr("repeat('x', n)").alias("text"))
+    row = repeats.remove_repeats(frame).select("n_bytes", "removed", F.length("kept").alias("left")).first()
+    assert (row.n_bytes, [tuple(span) for span in row.removed], row.left) == (10_000_000, [(0, 10_000_000)], 0)
+
+
 def test_strings_counted_one_by_one_agree(docs, monkeypatch):
     usual = {row.doc_id: bytes(row.kept) for row in repeats.remove_repeats(docs, 50).collect()}
     monkeypatch.setattr(repeats, "MOST_SURROUNDINGS", 1)
@@ -216,6 +252,37 @@ def test_personal_data_positions_and_masks(spark, empty):
     assert pii.mask_personal_data(empty).count() == 0
 
 
+def test_personal_data_in_very_many_places(spark):
+    # Made-up addresses, 100,000 in one text; the table has a column named like one that masking could use.
+    frame = spark.range(1).selectExpr("'kept' AS _spans", "repeat('é a@b.co ', cast(id AS int) + 100000) AS text")
+    spans = pii.find_personal_data(frame).select("spans.start", "spans.end").first()
+    assert spans.start == [*range(2, 900_000, 9)] and spans.end == [*range(8, 900_000, 9)]
+    masked = pii.mask_personal_data(frame).first()
+    assert masked.text == "é <email> " * 100_000 and masked["_spans"] == "kept"
+
+
+def test_personal_data_equals_plain_matching(spark):
+    """The basic kinds against Python's own matching, on made-up text of digits, signs and addresses."""
+
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    size = lambda found: len(re.sub("[^0-9]", "", found))
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: all(int(part) <= 255 for part in found.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda found: 16 <= size(found) <= 19 and luhn(re.sub("[^0-9]", "", found))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= size(found) <= 15),
+    }
+    rng = np.random.default_rng(9)
+    parts = ["4111 1111 1111 1111", "1.2.3.4", "+1 (555) 0100", "a.b@c.de", " ", "-", ".", "é", "@", "+", *"0123456789", "x"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 40))) for _ in range(2000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    for row in pii.find_personal_data(frame).collect():
+        expected = [(k, m.start(), m.end()) for k, (pattern, good) in kinds.items() for m in re.finditer(pattern, row.text) if good(m[0])]
+        assert [(s.kind, s.start, s.end) for s in row.spans if s.kind in kinds] == expected
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     # Invented labelled texts; "grumbold" stands for an insult.
     plain = "the quick brown fox jumps over the lazy dog while rain falls on green hills "
@@ -228,6 +295,26 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert {row.score for row in toxicity.score_toxicity(docs, labels.where("toxic = 0")).collect()} == {0.0}
 
 
+def test_insults_beside_signs_short_ones_and_doubled_letters(spark):
+    # Invented labelled texts; "grumbold" and "gug" stand for insults.
+    plain = "the quick brown fox jumps over the lazy dog while rain falls on green hills "
+    words = {0: "you grumbold ", 1: "you gug ", 2: "you friend ", 3: "you guest "}
+    rows = [(i, plain * 2 + words[i % 4] + plain, int(i % 4 < 2)) for i in range(80)]
+    toxic = ["hello,grumbold", "well...grumbold!", "so\tgrumbold", "grummbold", "hello,gug", "a gug."]
+    clean = ["hello,friend", "well...guest", "gugs", "great", "hello, 12,50"]
+    docs = spark.createDataFrame([row[:2] for row in rows] + [(100 + i, plain + own) for i, own in enumerate(toxic + clean)], "doc_id long, text string")
+    labels = spark.createDataFrame([(row[0], row[2]) for row in rows], "doc_id long, toxic int")
+    scores = {row.doc_id: row.score for row in toxicity.score_toxicity(docs, labels).collect()}
+    assert min(scores[100 + i] for i in range(len(toxic))) > 0.7 > max(scores[100 + i] for i in range(len(toxic), len(toxic + clean)))
+
+
+def test_toxicity_of_held_out_texts(spark, data_root):
+    found = queries.score_toxicity(spark, f"{data_root}/sf0.01").join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id")
+    rows = found.where("held_out").collect()
+    toxic, clean = ([row.predicted for row in rows if row.toxic == kind] for kind in (1, 0))
+    assert sum(toxic) >= 0.7 * len(toxic) and sum(clean) <= 0.05 * len(clean)
+
+
 def test_languages_of_held_out_texts(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     found = language.identify_language(docs.where("doc_id % 4 = 0"), docs.where("doc_id % 4 != 0")).join(docs, "doc_id").collect()
