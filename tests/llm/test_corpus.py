@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -308,6 +309,20 @@ def test_insults_beside_signs_short_ones_and_doubled_letters(spark):
     assert min(scores[100 + i] for i in range(len(toxic))) > 0.7 > max(scores[100 + i] for i in range(len(toxic), len(toxic + clean)))
 
 
+def test_lexicon_is_learned_without_gathering_the_texts(spark):
+    # Invented labelled texts of thousands of words that occur nowhere else; "grumbold" stands for an insult.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    text = lambda i: " ".join(f"word{i * 3000 + k:07d}".translate(letters) for k in range(3000))
+    docs = spark.createDataFrame([(i, text(i) + (" grumbold" if i % 2 else "")) for i in range(40)], "doc_id long, text string")
+    labels = spark.range(40).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    tracemalloc.start()
+    scores = toxicity.score_toxicity(docs, labels)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+    assert {row.doc_id for row in scores.where("score > 0.7").collect()} == set(range(1, 40, 2))
+
+
 def test_toxicity_of_held_out_texts(spark, data_root):
     found = queries.score_toxicity(spark, f"{data_root}/sf0.01").join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id")
     rows = found.where("held_out").collect()
