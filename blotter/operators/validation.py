@@ -170,9 +170,21 @@ def loadable(classified: DataFrame) -> DataFrame:
     return to_offense_rows(classified.where(F.size("reasons") == 0))
 
 
+def agreed_rows(raw: DataFrame) -> DataFrame:
+    """One row for each offense id whose rows are all identical.
+
+    They are identical when the smallest equals the largest.  Both are combined on the
+    map side, so copies collapse before the extract's only shuffle.
+    """
+    row = F.struct(*raw.columns)
+    ends = raw.groupBy("offense_id").agg(F.min(row).alias("row"), F.max(row).alias("last"))
+    return ends.where(F.col("row").eqNullSafe(F.col("last"))).select("row.*")
+
+
 def offense_table(raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame) -> DataFrame:
     """The ingested offense table, computed lazily from the raw extract."""
-    return loadable(classify(raw, codes, neighborhoods))
+    flagged = rule_flags(agreed_rows(raw), codes, neighborhoods, keep_parsed=True)
+    return to_offense_rows(flagged.where(~F.greatest(*RULES)))
 
 
 def quarantine_table(raw: DataFrame, codes: DataFrame, neighborhoods: DataFrame) -> DataFrame:

@@ -45,6 +45,10 @@ def test_lookups_are_broadcast(spark, small_dir):
     assert "SortMergeJoin" not in plan
 
 
+def test_offense_table_shuffles_the_extract_once(spark, small_dir):
+    assert _plan(quality.offense_table(spark, small_dir)).count("Exchange hashpartitioning") == 1
+
+
 def test_breakdowns_add_up(spark, small_dir):
     total = profile.row_count(spark, small_dir).first()[0]
     for report in (dashboard.incidents_by_neighborhood, dashboard.incidents_by_category, dashboard.incidents_by_day):
