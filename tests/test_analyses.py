@@ -20,7 +20,7 @@ from blotter.operators import forecast as FC
 from blotter.operators import near_repeats as NR
 from blotter.operators import revisions as R
 from blotter.operators import recovery, spatial, views
-from blotter.operators.knox import knox_table
+from blotter.operators.knox import banded_pairs, knox_table
 from blotter.operators.victims import estimate_victims
 from blotter.plans import analysis, dashboard, files, history, profile, quality
 from blotter.sources import tables
@@ -97,6 +97,21 @@ def test_knox_table_with_a_busy_place(spark):
     assert [tuple(row)[2:] for row in knox_table(frame.where("h < 0")).collect()] == [(0, 0.0)] * 21
 
 
+def test_knox_pairs_on_a_crowded_map(spark):
+    # Made-up places so close together that most pairs lie in cells counted as a whole.
+    places = np.random.default_rng(5).integers(-1500, 1500, (4000, 2)).astype(float)
+    frame = spark.createDataFrame([(k % 2 == 1, k // 2 % 2, *place, k) for k, place in enumerate(places.tolist())], "own boolean, incident_id long, x double, y double, t long")
+    points = frame.groupBy(*frame.columns).agg(F.count("*").alias("n"))
+    found = {(row.own, row.distance_band): row.pairs for row in banded_pairs(points, timed=False).collect()}
+    expected = Counter()
+    for k in range(4):
+        x, y = places[k::4].T
+        i, j = np.triu_indices(len(x), 1)
+        bands = np.maximum(np.ceil(np.sqrt((x[i] - x[j]) ** 2 + (y[i] - y[j]) ** 2) / 328), 1)
+        expected.update({(k % 2 == 1, band): int((bands == band).sum()) for band in (1, 2, 3)})
+    assert found == expected
+
+
 def test_near_repeats_match_brute_force(spark, data_dir):
     offenses = quality.offense_table(spark, data_dir)
     pts = [
