@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from blotter import schema as S
 from blotter.functions.periods import month_start, months_between_starts
+from blotter.session import ensure_checkpoint_dir
 
 
 def monthly_trend_forecast(
@@ -70,7 +71,8 @@ def nowcast_months(df: DataFrame, ts: str = S.TIME, reported: str = "reported_da
     else works on counts per month and delay.
     """
     months = df.where(F.col(reported) >= F.col(ts)).groupBy(month_start(ts).alias("date_month"), month_start(reported).alias("seen_month"))
-    counts = months.agg(F.count("*").alias("n"))
+    ensure_checkpoint_dir(df.sparkSession)
+    counts = months.agg(F.count("*").alias("n")).checkpoint()  # a row per pair of months
     bounds = counts.agg(F.min("seen_month").alias("first"), F.max("seen_month").alias("last"))  # one row
     triangle = counts.join(F.broadcast(bounds)).where(F.col("date_month") >= F.col("first")).select(
         "date_month",

@@ -112,6 +112,23 @@ def test_knox_pairs_on_a_crowded_map(spark):
     assert found == expected
 
 
+def test_nowcast_reads_the_offenses_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = [("2020-01-05", "2020-01-06"), ("2020-01-07", "2020-02-01"), ("2020-02-03", "2020-02-04")]
+    frame = spark.createDataFrame(rows, "a string, b string").select(
+        F.col("a").cast("timestamp_ntz").alias("first_occurrence_date"), F.col("b").cast("timestamp_ntz").alias("reported_date")
+    )
+    found = FC.nowcast_months(frame.mapInArrow(read, frame.schema)).orderBy("date_month").collect()
+    assert [(row.reported, row.expected_total) for row in found] == [(2, 2.0), (1, 2.0)]
+    assert seen.value == len(rows)
+
+
 def test_near_repeats_match_brute_force(spark, data_dir):
     offenses = quality.offense_table(spark, data_dir)
     pts = [
