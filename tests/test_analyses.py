@@ -143,6 +143,15 @@ def test_near_repeats_match_brute_force(spark, data_dir):
     assert got == chains
 
 
+def test_site_pairs_across_cell_edges(spark):
+    # Made-up sites on a grid of half the radius, so that many lie on edges and exactly a radius apart.
+    sites = [(x * 164.0, y * 164.0, k) for x in range(-5, 6) for y in range(-5, 6) for k in (0, 1)]
+    frame = spark.createDataFrame(sites, "sx double, sy double, k long")
+    found = Counter(tuple(row) for row in NR.site_pairs(frame, frame).collect())
+    near = [(*a[:2], *b) for a in sites for b in sites if a[2] == b[2] and (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 <= 328**2]
+    assert found == Counter(near)
+
+
 def test_connected_components_on_a_long_path(spark):
     n = 200
     edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(1000, 1001)], "u bigint, v bigint")
