@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.pairs import listed_pairs
 from blotter.operators.near_repeats import located_points
 
 # Width of a band in feet and in seconds, and how many bands there are.
@@ -32,9 +33,6 @@ REACH_FT, SLOT_S = BAND_FT * DISTANCE_BANDS, BAND_S * TIME_BANDS
 # A tile's width in reaches; places that a cell should hold where most offenses are; rows dealt to a task.
 TILE, CELL_PLACES, TASK_ROWS = 4, 8, 50_000
 
-# Pairs compared at a time.
-CHUNK = 1 << 16
-
 _COUNT, _PAIRS = "decimal(19,0)", "decimal(38,0)"
 
 
@@ -70,16 +68,6 @@ def _runs(split: int, timed: bool) -> Iterator[tuple[int, int, int, int, int]]:
                     yield later, int(up), run[0], run[-1], own
 
 
-def _listed(who: np.ndarray, first: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each of ``who`` with every number from its ``first`` up to its ``last``, a chunk at a time."""
-    some = last > first
-    who, first, sizes = who[some], first[some], (last - first)[some]
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1
-    for start, end in zip([0, *cuts], [*cuts, len(who)]):
-        n = sizes[start:end]
-        yield np.repeat(who[start:end], n), np.arange(n.sum()) + np.repeat(first[start:end] - np.cumsum(n) + n, n)
-
-
 def _count_pairs(tiles: pa.Table, split: int, timed: bool) -> pa.Table:
     """``own, distance_band, time_band, pairs`` of some tiles."""
     columns = {name: tiles[name].to_numpy() for name in tiles.column_names}
@@ -99,7 +87,7 @@ def _count_pairs(tiles: pa.Table, split: int, timed: bool) -> pa.Table:
     weights, owns = (np.add.reduceat(n[asking], starts), own[asking][starts]) if len(asking) else (n[:0], own[:0])
 
     def compare(first: np.ndarray, last: np.ndarray) -> None:
-        for a, b in _listed(asking, first, last):
+        for a, b in listed_pairs(asking, first, last):
             dx, dy = x[a] - x[b], y[a] - y[b]
             code = own[a] * totals[0].size + _band(np.sqrt(dx * dx + dy * dy), BAND_FT, DISTANCE_BANDS) * totals.shape[2]
             code += _band(np.abs(t[a] - t[b]), BAND_S, TIME_BANDS) if timed else 1

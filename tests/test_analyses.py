@@ -12,9 +12,11 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.functions.pairs import listed_pairs
 from blotter.operators import aggregates
 from blotter.operators import forecast as FC
 from blotter.operators import near_repeats as NR
@@ -143,6 +145,36 @@ def test_near_repeats_match_brute_force(spark, data_dir):
     assert got == chains
 
 
+def test_chains_across_tiles_match_brute_force(spark):
+    # Made-up offenses around a corner where tiles of the map and of time meet.
+    rng = np.random.default_rng(8)
+    places, times = rng.integers(-3000, 3000, (1500, 2)), rng.integers(-4 * NR.WINDOW_S, 4 * NR.WINDOW_S, 1500)
+    points = [(k, k // 3, float(x), float(y), int(t)) for k, ((x, y), t) in enumerate(zip(places.tolist(), times))]
+    offenses = spark.createDataFrame(points, "offense_id long, incident_id long, geo_x double, geo_y double, t long").withColumn(
+        "first_occurrence_date", F.timestamp_seconds("t").cast("timestamp_ntz")
+    )
+    got = {r.offense_id: (r.chain_id, r.chain_size) for r in NR.near_repeat_chains(offenses).collect()}
+    assert got == _brute_force_components(points)[1]
+
+
+def test_chains_of_a_crowded_place_compare_few_pairs(monkeypatch):
+    # Made-up offenses of one moment in sixteen neighboring boxes.
+    n, compared = 8000, []
+    col, row = np.random.default_rng(9).integers(0, 4, (2, n))
+    table = {"sx": col * 231.0, "sy": row * 231.0, "col": col, "row": row, "offense_id": np.arange(n), "incident_id": np.arange(n)}
+    table |= {name: np.zeros(n, np.int64) for name in ("tile_x", "tile_y", "span", "slot", "t")}
+
+    def counted(*ranges):
+        for a, b in listed_pairs(*ranges):
+            compared.append(len(a))
+            yield a, b
+
+    monkeypatch.setattr(NR, "listed_pairs", counted)
+    found = NR._tile_chains(pa.table(table), NR.RADIUS_FT, NR.WINDOW_S)
+    assert found.num_rows == n and set(found["part"].to_pylist()) == {0}
+    assert sum(compared) < 20 * n
+
+
 def test_site_pairs_across_cell_edges(spark):
     # Made-up sites on a grid of half the radius, so that many lie on edges and exactly a radius apart.
     sites = [(x * 164.0, y * 164.0, k) for x in range(-5, 6) for y in range(-5, 6) for k in (0, 1)]
