@@ -84,6 +84,20 @@ def test_stream_ingest_equals_batch(spark, odd_dir, tmp_path, ids_per_bucket):
     assert _same(J.ingested_quarantine(spark, state), quality.quarantine_offense_reports(spark, odd_dir))
 
 
+@pytest.mark.parametrize("fold_batches", [2, 64])
+def test_stream_ingest_reads_no_stored_rows_between_folds(spark, small_dir, tmp_path, monkeypatch, fold_batches):
+    reads, read = [], Version.read
+    monkeypatch.setattr(J, "FOLD_BATCHES", fold_batches)
+    monkeypatch.setattr(Version, "read", lambda *given: reads.append(given) or read(*given))
+    state, landing = str(tmp_path / "state"), str(tmp_path / "landing")
+    codes, neighborhoods = tables.offense_codes(spark, small_dir), tables.neighborhoods(spark, small_dir)
+    start = lambda: J.start_ingest(report_stream(spark, landing), codes, neighborhoods, state, str(tmp_path / "ck"), buckets=2)
+    _run_in_two_waves(tables.table_path(small_dir, "offense_reports"), landing, start, chunks=4)
+    assert len(reads) == 4 // fold_batches
+    assert _same(J.ingested_offenses(spark, state), quality.offense_table(spark, small_dir))
+    assert _same(J.ingested_quarantine(spark, state), quality.quarantine_offense_reports(spark, small_dir))
+
+
 def _timeline_of(offenses):
     month = F.to_date(F.date_trunc("month", "first_occurrence_date")).alias("date_month")
     return offenses.groupBy(month, "neighborhood_id").agg(
