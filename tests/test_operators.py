@@ -263,7 +263,7 @@ def test_merge_gives_the_same_table_in_any_order(spark, small_dir, tmp_path):
     from blotter.plans.quality import offense_table
     from blotter.sources import tables
 
-    base, feed = offense_table(spark, small_dir).cache(), tables.offense_revisions(spark, small_dir)
+    base, feed = offense_table(spark, small_dir).checkpoint(), tables.offense_revisions(spark, small_dir)
     middle = feed.selectExpr("percentile_approx(revision_id, 0.5)").first()[0]
     newer, older = feed.where(f"revision_id > {middle}"), feed.where(f"revision_id <= {middle}")
     path = str(tmp_path / "offenses")
