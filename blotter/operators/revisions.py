@@ -89,12 +89,13 @@ def apply_revisions(base: DataFrame, revisions: DataFrame) -> DataFrame:
     return current_offenses(kept.unionByName(latest))
 
 
-def create_offense_table(base: DataFrame, path: str, ids: DataFrame | None = None) -> None:
+def create_offense_table(base: DataFrame, path: str, ids: DataFrame | None = None, in_ranges: bool = False) -> None:
     """Store the offense table ``base`` in the new folder ``path``, ready for merges.
 
     ``ids`` may be the extract that ``base`` comes from, to size the table's parts by.
+    With ``in_ranges``, ``base`` lies in ranges of ids already and is not shuffled again.
     """
-    new_table(_unrevised(base), path, ids).commit(base.sparkSession)
+    new_table(_unrevised(base), path, ids, in_ranges).commit(base.sparkSession)
 
 
 def net_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -134,10 +135,13 @@ def merge_into_table(revisions: DataFrame, path: str) -> None:
     touched = version.touched(revisions)
     if not touched:
         return
-    stored = version.read(spark, STORED_SCHEMA, touched)
-    winners = newer_revisions(latest_revisions(revisions), stored).drop("replaced")
-    kept = stored.join(winners.select("offense_id"), "offense_id", "left_anti")
-    version.write(kept.unionByName(winners)).commit(spark)
+    stored = version.read(spark, STORED_SCHEMA, touched).withColumn("_arrived", F.lit(False))
+    both = stored.unionByName(latest_revisions(revisions).withColumn("_arrived", F.lit(True)))
+    # One shuffle brings each offense's rows together and deals out the ranges that are written.
+    newest_first = [F.desc_nulls_last("changed_at"), F.desc_nulls_last("revision_id"), F.col("_arrived")]
+    place = F.rank().over(Window.partitionBy("offense_id").orderBy(*newest_first))
+    decided = both.repartitionByRange("offense_id").withColumn("_place", place).where("_place = 1")
+    version.write(decided.drop("_arrived", "_place"), in_ranges=True).commit(spark)
 
 
 def read_offense_table(spark: SparkSession, path: str) -> DataFrame:

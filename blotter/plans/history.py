@@ -20,7 +20,7 @@ DEFAULT_AS_OF = dt.datetime(2023, 1, 1)
 def merge_offense_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ingested offense table, merge the whole feed into it and read it back."""
     path = new_scratch_path(spark, "offenses")
-    R.create_offense_table(offense_table(spark, data_dir), path, ids=tables.offense_reports(spark, data_dir))
+    R.create_offense_table(offense_table(spark, data_dir, in_ranges=True), path, tables.offense_reports(spark, data_dir), in_ranges=True)
     R.merge_into_table(tables.offense_revisions(spark, data_dir), path)
     return R.read_offense_table(spark, path)
 

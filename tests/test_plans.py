@@ -6,9 +6,11 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from blotter.operators import cleaning as C
+from blotter.operators import validation
 from blotter.plans import analysis, dashboard, history, profile, quality
 
 
@@ -49,6 +51,27 @@ def test_offense_table_shuffles_the_extract_once(spark, small_dir):
     assert _plan(quality.offense_table(spark, small_dir)).count("Exchange hashpartitioning") == 1
 
 
+def test_stored_offenses_are_shuffled_once_for_each_write(spark, small_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *args, **options):
+        if "/rows/" in path:
+            plans.append(_plan(writer._df))
+        return write(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    history.merge_offense_revisions(spark, small_dir)
+    assert len(plans) == 2  # the table, and the feed merged into it
+    for plan in plans:
+        assert plan.count("Exchange rangepartitioning") == 1 and "REBALANCE" not in plan
+
+
+def test_offenses_with_many_rows_are_combined_first(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(validation, "CROWD_ROWS", 1)
+    found, expected = quality.offense_table(spark, small_dir, in_ranges=True), quality.offense_table(spark, small_dir)
+    assert found.count() == expected.count() > 0 and found.exceptAll(expected).count() == 0
+
+
 def test_breakdowns_add_up(spark, small_dir):
     total = profile.row_count(spark, small_dir).first()[0]
     for report in (dashboard.incidents_by_neighborhood, dashboard.incidents_by_category, dashboard.incidents_by_day):
