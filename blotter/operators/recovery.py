@@ -75,12 +75,10 @@ def recover_quarantined(spark: SparkSession, path: str, codes: DataFrame, neighb
     # All rows of an offense outside the table are in quarantine, so conflicts between them show here.
     mended = mend_keys(quarantine.select(*S.RAW_COLUMNS), codes, neighborhoods)
     recovered = V.offense_table(mended, codes, neighborhoods).checkpoint()
-    touched = version.touched(recovered)
-    if touched:
-        stored = version.read(spark, S.OFFENSE_SCHEMA, touched)
+    if not recovered.isEmpty():
         saved = recovered.select(F.col("offense_id").alias("_saved"))
         left = quarantine.join(saved, F.col("offense_id").eqNullSafe(F.col("_saved")), "left_anti")
-        version.write(stored.unionByName(recovered)).write_summary(left, "quarantine").commit(spark)
+        version.add(recovered).write_summary(left, "quarantine").commit(spark)
     return recovered
 
 

@@ -26,6 +26,7 @@ from blotter.operators.knox import banded_pairs, knox_table
 from blotter.operators.victims import estimate_victims
 from blotter.plans import analysis, dashboard, files, history, profile, quality
 from blotter.sources import tables
+from blotter.sources.versions import newest_version
 from tests.compare import duckdb_rows
 
 
@@ -398,7 +399,10 @@ def test_recovery_moves_offenses_once(spark, data_dir, tmp_path):
     path = str(tmp_path / "table")
     recovery.store_ingest(raw, codes, neighborhoods, path)
     offenses, quarantine = (read(spark, path).collect() for read in (recovery.stored_offenses, recovery.stored_quarantine))
+    before = newest_version(spark, path).folders
     recovered = recovery.recover_quarantined(spark, path, codes, neighborhoods).collect()
+    after = newest_version(spark, path).folders
+    assert all(after[name] == folder for name, folder in before.items() if name != "summary:quarantine")  # not written again
     assert recovered and recovery.recover_quarantined(spark, path, codes, neighborhoods).count() == 0
     ids = {row.offense_id for row in recovered}
     text = lambda rows: sorted(map(str, rows))
