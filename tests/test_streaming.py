@@ -64,6 +64,20 @@ def test_stream_dedupe_and_totals(spark, odd_dir, tmp_path):
     assert _same(J.read_latest_snapshot(spark, str(tmp_path / "totals")), want)
 
 
+def test_stream_dedupe_compares_rows_by_digest_in_a_store_on_disk(spark, tmp_path):
+    rows = [(1, None, 0.0), (1, "", 0.0), (1, "null", 0.0), (1, None, -0.0), (1, None, None), (1, None, float("nan")), (1, '","b":"', 0.0)]
+    frame = spark.createDataFrame(rows * 2, "a long, b string, c double").coalesce(1)
+    landing, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "ck"))
+    frame.write.parquet(landing)
+    store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for _ in range(2):
+        J.start_dedupe(spark.readStream.schema(frame.schema).parquet(landing), out, checkpoint).awaitTermination()
+        frame.write.mode("append").parquet(landing)
+    assert spark.read.parquet(out).count() == len(rows) - 1  # 0.0 equals -0.0
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ck" / "offsets" / "0").read_text()
+
+
 def test_stream_revision_upsert_equals_merge(spark, odd_dir, tmp_path):
     table, landing = str(tmp_path / "table"), str(tmp_path / "landing")
     revisions.create_offense_table(quality.offense_table(spark, odd_dir), table)
